@@ -110,9 +110,10 @@ def with_last_wins(df: DataFrame, entries: str, out: str, lower_keys: bool) -> D
 
 
 def with_strict_typed_entries(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``: entries (key, type) of the single strict JSON object in ``text``, in text order.
+    """Add ``out``: entries (key, value = JSON type) of the single strict JSON object in ``text``.
 
-    type is one of string, integer, decimal, boolean, null, object, array; NULL when the text is not
+    Entries keep text order; the type is one of string, integer, decimal, boolean, null, object, array;
+    ``out`` is NULL when the text is not
     one strict JSON object. The values are read as VARIANT, whose schema names the JSON type.
     """
     tmp_v, tmp_t = "_" + out + "_variant", "_" + out + "_text"
@@ -123,7 +124,7 @@ def with_strict_typed_entries(df: DataFrame, text: str, out: str) -> DataFrame:
         F.map_entries(F.get(F.col(tmp_v), 0)),
         F.col(tmp_t),
         lambda v, t: F.struct(
-            v["key"].alias("key"), _type_name(F.schema_of_variant(v["value"]), t["value"]).alias("type")
+            v["key"].alias("key"), _type_name(F.schema_of_variant(v["value"]), t["value"]).alias("value")
         ),
     )
     return staged.withColumn(out, F.when(F.col(tmp_t).isNotNull(), typed)).drop(tmp_v, tmp_t)

@@ -42,9 +42,9 @@ def order_struct(batch_col: str, position: Sequence[str]) -> Column:
     return F.struct(
         F.col(batch_col).alias("o_batch"),
         F.col("messageid").isNotNull().alias("o_has_id"),
-        F.coalesce(F.col("messageid"), F.lit("")).alias("o_id"),
+        F.coalesce(F.col("messageid"), F.lit("")).alias("o_mid"),
         F.col("raw").alias("o_raw"),
-        *[F.col(c).alias("o_" + c) for c in position],
+        *[F.col(c).alias("p_" + c) for c in position],
     )
 
 
@@ -54,7 +54,7 @@ def survivors(candidates: DataFrame, batch_col: str, position: Sequence[str]) ->
     storage_table is a function of table_name, so it rides along in the group key.
     """
     first = candidates.groupBy(*GROUP).agg(F.min(order_struct(batch_col, position)).alias("first"))
-    return first.select(*GROUP, *[F.col("first")["o_" + c].alias(c) for c in position])
+    return first.select(*GROUP, *[F.col("first")["p_" + c].alias(c) for c in position])
 
 
 def stored_fingerprints(history: DataFrame) -> DataFrame:
