@@ -99,11 +99,12 @@ def with_last_wins(df: DataFrame, entries: str, out: str, lower_keys: bool) -> D
         lambda cur, nxt: F.struct(
             cur["key"].alias("key"),
             cur["value"].alias("value"),
-            (nxt.isNull() | (nxt["key"] != cur["key"])).alias("keep"),
+            (cur.isNotNull() & (nxt.isNull() | (nxt["key"] != cur["key"]))).alias("keep"),
         ),
     )
+    # zip_with pads the shorter array with NULL, so an empty object yields one NULL element to drop.
     kept = F.transform(
-        F.filter(flagged, lambda e: e["keep"]),
+        F.filter(flagged, lambda e: F.coalesce(e["keep"], F.lit(False))),
         lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")),
     )
     return staged.withColumn(out, kept).drop(tmp)

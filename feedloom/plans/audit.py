@@ -317,3 +317,83 @@ def current_record_state(spark: SparkSession, folder: str) -> DataFrame:
     schema = ("table_name string, record_id string, eventtype string, modifiedon string, message__id string, "
               "process__id string, load_ts string, sha_key string, n_changes bigint")
     return _union(parts, schema, spark).where(~F.col("eventtype").eqNullSafe(F.lit("Delete")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the queries it can state.
+
+LEDGER_ANOMALIES_SQL = """
+WITH listed AS (
+  SELECT DISTINCT batch_dir FROM landing_files
+  WHERE file_name NOT LIKE '\\_%' ESCAPE '\\' AND file_name NOT LIKE '.%' AND size_bytes > 0)
+SELECT id, count(*) AS n_commits, count(DISTINCT process__id) AS n_runs,
+       id IN (SELECT batch_dir FROM listed) AS listed
+FROM load_ledger GROUP BY id
+HAVING count(*) > 1 OR id NOT IN (SELECT batch_dir FROM listed)
+"""
+
+FILE_SIZE_MISMATCH_SQL = """
+WITH per_file AS (
+  SELECT file_path, sum(strlen(value) + 1) AS line_bytes, count(*) AS n_lines FROM landing_lines GROUP BY file_path)
+SELECT f.file_path, f.size_bytes, CAST(coalesce(p.line_bytes, 0) AS BIGINT) AS line_bytes,
+       CAST(coalesce(p.n_lines, 0) AS BIGINT) AS n_lines
+FROM landing_files f LEFT JOIN per_file p ON f.file_path = p.file_path
+WHERE f.file_name NOT LIKE '\\_%' ESCAPE '\\' AND f.file_name NOT LIKE '.%' AND f.size_bytes > 0
+  AND coalesce(p.line_bytes, 0) <> f.size_bytes
+"""
+
+DUPLICATE_SUMMARY_SQL = """
+WITH per_sha AS (
+  SELECT lower(entitylogicalname) AS table_name, reason, sha_key, count(*) AS n
+  FROM duplicate_records GROUP BY 1, 2, 3)
+SELECT table_name, reason, sum(n) AS n_rows, count(sha_key) AS n_distinct_sha, max(n) AS max_per_sha
+FROM per_sha GROUP BY 1, 2
+"""
+
+HISTORY_INTEGRITY_SQL = """
+WITH t AS (
+  SELECT 'account' AS table_name, process__id, sha_key, sha_key2 FROM account
+  UNION ALL SELECT 'contact', process__id, sha_key, sha_key2 FROM contact)
+SELECT table_name, count(*) AS n_rows, count(DISTINCT sha_key) AS n_distinct_sha,
+       count(*) - count(DISTINCT sha_key) AS n_extra,
+       count(*) FILTER (WHERE sha_key IS DISTINCT FROM sha256(sha_key2)) AS n_bad_digest,
+       count(*) FILTER (WHERE process__id NOT IN (SELECT process__id FROM load_ledger)) AS n_uncommitted
+FROM t GROUP BY table_name
+"""
+
+RUN_HISTORY_SQL = """
+WITH loaded AS (
+  SELECT process__id, count(*) AS n FROM (SELECT process__id FROM account UNION ALL SELECT process__id FROM contact)
+  GROUP BY 1),
+bad AS (SELECT process__id, count(*) AS n FROM bad_records GROUP BY 1),
+dup AS (SELECT process__id, count(*) AS n FROM duplicate_records GROUP BY 1)
+SELECT r.process__id, r.n_dirs, r.first_load_ts,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS n_loaded, CAST(coalesce(b.n, 0) AS BIGINT) AS n_bad,
+       CAST(coalesce(d.n, 0) AS BIGINT) AS n_duplicate
+FROM (SELECT process__id, count(DISTINCT id) AS n_dirs, min(load_ts) AS first_load_ts FROM load_ledger GROUP BY 1) r
+LEFT JOIN loaded l USING (process__id) LEFT JOIN bad b USING (process__id) LEFT JOIN dup d USING (process__id)
+"""
+
+LATEST_RUN_SQL = "(SELECT process__id FROM load_ledger ORDER BY load_ts DESC, process__id DESC LIMIT 1)"
+
+ROWS_OF_LATEST_RUN_SQL = """
+SELECT 'account' AS table_name, message__id, load_ts, sha_key, sha_key2 FROM account
+WHERE process__id = """ + LATEST_RUN_SQL + """
+UNION ALL
+SELECT 'contact', message__id, load_ts, sha_key, sha_key2 FROM contact WHERE process__id = """ + LATEST_RUN_SQL
+
+COUNT_LOADED_LATEST_RUN_SQL = """
+SELECT 'account' AS table_name, count(*) AS count_loaded FROM account WHERE process__id = """ + LATEST_RUN_SQL + """
+UNION ALL SELECT 'contact', count(*) FROM contact WHERE process__id = """ + LATEST_RUN_SQL + """
+UNION ALL SELECT 'bad_records', count(*) FROM bad_records WHERE process__id = """ + LATEST_RUN_SQL + """
+UNION ALL SELECT 'duplicate_records', count(*) FROM duplicate_records WHERE process__id = """ + LATEST_RUN_SQL
+
+STORED_LAYOUT_SQL = """
+WITH n AS (
+  SELECT 'account' AS table_name, count(*) AS n_rows FROM account
+  UNION ALL SELECT 'contact', count(*) FROM contact
+  UNION ALL SELECT 'bad_records', count(*) FROM bad_records
+  UNION ALL SELECT 'duplicate_records', count(*) FROM duplicate_records
+  UNION ALL SELECT 'load_ledger', count(*) FROM load_ledger)
+SELECT c.table_name, CAST(c.ordinal_position AS INTEGER) AS position, c.column_name, n.n_rows
+FROM information_schema.columns c JOIN n ON c.table_name = n.table_name
+"""

@@ -276,3 +276,48 @@ def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.lit(""))
         .alias("value"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the queries it can state.
+
+BATCH_LISTING_SQL = """
+SELECT batch_dir, max(modified_ts) AS date_ts, strftime(max(modified_ts), '%Y-%m-%d') AS date_,
+       count(*) AS n_files, sum(size_bytes) AS n_bytes
+FROM landing_files
+WHERE file_name NOT LIKE '\\_%' ESCAPE '\\' AND file_name NOT LIKE '.%' AND size_bytes > 0
+GROUP BY batch_dir
+"""
+
+PENDING_BATCHES_SQL = """
+WITH b AS (""" + BATCH_LISTING_SQL + """)
+SELECT batch_dir, date_ts FROM b WHERE batch_dir NOT IN (SELECT id FROM load_ledger)
+"""
+
+CHOSEN_BATCHES_SQL = """
+WITH p AS (""" + PENDING_BATCHES_SQL + """)
+SELECT batch_dir, date_ts, CAST(row_number() OVER (ORDER BY date_ts, batch_dir) AS INTEGER) AS batch_rank
+FROM p ORDER BY date_ts, batch_dir LIMIT 3
+"""
+
+CHOSEN_LINES_SQL = """
+WITH c AS (""" + CHOSEN_BATCHES_SQL + """)
+SELECT l.file_path, l.batch_dir, l.line_no, l.value
+FROM landing_lines l JOIN landing_files f ON l.file_path = f.file_path
+WHERE f.file_name NOT LIKE '\\_%' ESCAPE '\\' AND f.file_name NOT LIKE '.%' AND f.size_bytes > 0
+  AND f.batch_dir IN (SELECT batch_dir FROM c)
+"""
+
+SPLIT_MESSAGES_SQL = """
+WITH readable AS (
+  SELECT l.* FROM landing_lines l JOIN landing_files f ON l.file_path = f.file_path
+  WHERE f.file_name NOT LIKE '\\_%' ESCAPE '\\' AND f.file_name NOT LIKE '.%' AND f.size_bytes > 0),
+cut AS (
+  SELECT file_path, batch_dir, line_no, string_split(value, '{"entitydata":') AS parts FROM readable),
+pieces AS (
+  SELECT file_path, batch_dir, line_no, i,
+         trim(CASE WHEN i = 1 THEN parts[i] ELSE '{"entitydata":' || parts[i] END, ' ' || chr(9) || chr(13) || chr(10)) AS raw
+  FROM cut, range(1, len(parts) + 1) AS t(i))
+SELECT file_path, batch_dir, line_no,
+       CAST(row_number() OVER (PARTITION BY file_path, line_no ORDER BY i) AS INTEGER) AS piece_no, raw
+FROM pieces WHERE raw <> ''
+"""

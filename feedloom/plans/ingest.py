@@ -241,7 +241,7 @@ def _stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cell_expr(column: str, sources: dict, run: RunContext):
