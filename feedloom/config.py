@@ -50,6 +50,7 @@ class IngestConfig:
     hash_mode: "canonical" (default, independent of other rows) or "positional" (the legacy rule).
     hash_extra_columns: envelope columns appended to the canonical fingerprint.
     max_columns: a table needing more columns than this fails the run instead of producing a huge schema.
+    write_threads: table writes of one run submitted concurrently as separate Spark jobs.
     """
 
     record_marker: str = '{"entitydata":'
@@ -57,6 +58,7 @@ class IngestConfig:
     hash_mode: str = "canonical"
     hash_extra_columns: tuple[str, ...] = ("eventtype",)
     max_columns: int = 5000
+    write_threads: int = 8
 
 
 @dataclass(frozen=True)

@@ -242,8 +242,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     loaded = loaded_pending(inp)
     needed = S.needed_columns(loaded)
-    names = [r["storage_table"] for r in needed.select("storage_table").distinct().collect()]
-    stored = S.stored_columns(spark, {n: inp.stored.columns(n) for n in names if inp.stored.exists(n)})
+    stored = S.stored_columns(spark, {n: inp.stored.columns(n) for n in inp.entity_tables})
     return S.schema_drift(needed, stored)
 
 

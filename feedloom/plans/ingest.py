@@ -20,7 +20,9 @@ the chosen directories by default, so a plain retry reuses it.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,21 +142,20 @@ class Loader:
             return result
 
         loaded_tables = sorted({r["storage_table"] for r in result.counts if r["disposition"] == LOADED})
+        tasks = []
         if loaded_tables:
             needed = S.needed_columns(staged.where(F.col("sink").isin(*loaded_tables))).collect()
             for table in loaded_tables:
                 spec = [r for r in needed if r["storage_table"] == table]
-                self._write_entity_table(table, staged.where(F.col("sink") == table), spec, run, writes)
-                result.written.append(table)
-
-        bad = staged.where(F.col("sink") == BAD_RECORDS)
+                rows = staged.where(F.col("sink") == table)
+                tasks.append((table, lambda t=table, r=rows, sp=spec: self._write_entity_table(t, r, sp, run, writes)))
         if any(r["disposition"] in BAD_DISPOSITIONS for r in result.counts):
-            self._append_new_rows(BAD_RECORDS, BAD_RECORDS_COLUMNS, bad_record_rows(bad, run), run, writes)
-            result.written.append(BAD_RECORDS)
+            bad = bad_record_rows(staged.where(F.col("sink") == BAD_RECORDS), run)
+            tasks.append((BAD_RECORDS, lambda b=bad: self._append_new_rows(BAD_RECORDS, BAD_RECORDS_COLUMNS, b, run, writes)))
         if any(r["disposition"] in DUPLICATE_DISPOSITIONS for r in result.counts):
-            dup = staged.where(F.col("sink") == DUPLICATE_RECORDS)
-            self._append_new_rows(DUPLICATE_RECORDS, DUPLICATE_RECORDS_COLUMNS, duplicate_record_rows(dup, run), run, writes)
-            result.written.append(DUPLICATE_RECORDS)
+            dup = duplicate_record_rows(staged.where(F.col("sink") == DUPLICATE_RECORDS), run)
+            tasks.append((DUPLICATE_RECORDS, lambda d=dup: self._append_new_rows(DUPLICATE_RECORDS, DUPLICATE_RECORDS_COLUMNS, d, run, writes)))
+        result.written.extend(_run_concurrently(tasks, self.config.write_threads))
 
         from feedloom.plans.audit import count_loaded_in, report
 
@@ -228,11 +229,39 @@ class _WriteCounter:
     def __init__(self, stop_after: int | None):
         self.stop_after = stop_after
         self.done = 0
+        self._lock = threading.Lock()
 
     def before_write(self) -> None:
-        if self.stop_after is not None and self.done >= self.stop_after:
-            raise StopRun(f"stopped after {self.done} table writes")
-        self.done += 1
+        with self._lock:
+            if self.stop_after is not None and self.done >= self.stop_after:
+                raise StopRun(f"stopped after {self.done} table writes")
+            self.done += 1
+
+
+def _run_concurrently(tasks: list, threads: int) -> list[str]:
+    """Run independent table writes as concurrent Spark jobs; return the names written.
+
+    Every table has its own files and catalog entry, so the writes do not interfere; submitting them
+    together keeps the cluster busy when some tables are small. The first failure is raised after the
+    other writes have finished, so no write is left half-submitted.
+    """
+    if not tasks:
+        return []
+    if threads <= 1 or len(tasks) == 1:
+        for _, fn in tasks:
+            fn()
+        return [name for name, _ in tasks]
+    errors = []
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        futures = [(name, pool.submit(fn)) for name, fn in tasks]
+        for name, fut in futures:
+            try:
+                fut.result()
+            except BaseException as err:
+                errors.append(err)
+    if errors:
+        raise errors[0]
+    return [name for name, _ in tasks]
 
 
 def _stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -312,8 +341,12 @@ def publish_schema(store: TableStore, table: str, columns: list[str]) -> str:
     and nothing is deleted first.
     """
     spark = store.spark
-    latest = schema_versions(store, table).agg(F.max("version").alias("v")).first()["v"]
-    version = (latest or 0) + 1
+    current = store.property(table, SCHEMA_VERSION_PROPERTY)
+    if current:
+        version = int(current) + 1
+    else:
+        latest = schema_versions(store, table).agg(F.max("version").alias("v")).first()["v"]
+        version = (latest or 0) + 1
     path = f"{store.location}/_schemas/{table}/version={version}"
     spark.createDataFrame([(S.avsc_document(columns),)], "value string").coalesce(1).write.mode("errorifexists").text(path)
     store.set_property(table, SCHEMA_VERSION_PROPERTY, str(version))

@@ -161,15 +161,22 @@ class TableStore:
                 return r["value"]
         return None
 
-    def copy_from(self, source: ParquetFolder, names: Iterable[str]) -> None:
+    def copy_from(self, source: ParquetFolder, names: Iterable[str], threads: int = 8) -> None:
         """Copy tables of a Parquet folder into the store, keeping their column order."""
-        for name in names:
+        from concurrent.futures import ThreadPoolExecutor
+
+        def copy(name: str) -> None:
             df = source.read_or_none(name)
             if df is None or self.exists(name):
-                continue
+                return
             self.create(name, df.columns)
             self.append(name, df.select([F.col(c).cast("string").alias(c) for c in df.columns]))
 
+        names = list(dict.fromkeys(names))
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names) or 1))) as pool:
+            for f in [pool.submit(copy, n) for n in names]:
+                f.result()
+
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's database under the shared checkpoint folder of the cluster.
