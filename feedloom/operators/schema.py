@@ -43,6 +43,18 @@ def needed_columns(loaded: DataFrame) -> DataFrame:
     return keys.unionByName(extras).distinct()
 
 
+def needed_columns_stream(parsed: DataFrame) -> DataFrame:
+    """(storage_table, table_name, column_name) pairs per message, without a global distinct.
+
+    For streams: deduplicate downstream with state instead.
+    """
+    keys = parsed.select("storage_table", "table_name", F.explode(F.col("payload")["key"]).alias("k")).select(
+        "storage_table", "table_name", storage_column(F.col("k")).alias("column_name"))
+    extras = parsed.select("storage_table", "table_name", F.explode(F.map_keys("extras")).alias("k")).select(
+        "storage_table", "table_name", storage_extra_column(F.col("k")).alias("column_name"))
+    return keys.unionByName(extras)
+
+
 def stored_columns(spark: SparkSession, tables: dict[str, Sequence[str]]) -> DataFrame:
     """(storage_table, position, column_name) of existing tables, given their column lists."""
     rows = [(t, i + 1, c) for t, cols in tables.items() for i, c in enumerate(cols)]

@@ -106,6 +106,10 @@ class TableStore:
             f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION '{self.location}/_database'"
         )
 
+    def in_session(self, spark: SparkSession) -> "TableStore":
+        """The same store seen through another session, such as a streaming micro-batch's."""
+        return TableStore(spark, self.location, self.database)
+
     def qualified(self, name: str) -> str:
         return f"{quote(self.database)}.{quote(name)}"
 
@@ -125,7 +129,7 @@ class TableStore:
         return list(self.read(name).columns)
 
     def tables(self) -> list[str]:
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database))
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
 
     def create(self, name: str, columns: Sequence[str]) -> None:
         """Create the table at ``<location>/<name>`` if absent; every column a string defaulting to ''."""
@@ -145,11 +149,14 @@ class TableStore:
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows matched to the table's columns by name."""
         view = "feedloom_rows_" + uuid.uuid4().hex[:12]
+        session = rows.sparkSession
         rows.createOrReplaceTempView(view)
         try:
-            self.spark.sql(f"INSERT INTO {self.qualified(name)} BY NAME SELECT * FROM {quote(view)}")
+            session.sql(f"INSERT INTO {self.qualified(name)} BY NAME SELECT * FROM {quote(view)}")
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
+        if session is not self.spark:
+            self.spark.catalog.refreshTable(self.qualified(name))
 
     def set_property(self, name: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
