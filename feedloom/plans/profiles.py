@@ -65,10 +65,15 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.collect_set("spelling").alias("spellings"))
         .where(F.size("spellings") >= 2)
     )
-    return per_msg.groupBy("table_name", "key").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spellings")))).alias("spellings"),
+    # Distinct spellings are gathered from single spellings, so a hot key collects only its few
+    # distinct spellings, never one array per message.
+    n = per_msg.groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("n_messages"))
+    spellings = (
+        per_msg.select("table_name", "key", F.explode("spellings").alias("s"))
+        .groupBy("table_name", "key")
+        .agg(F.array_sort(F.collect_set("s")).alias("spellings"))
     )
+    return n.join(spellings, ["table_name", "key"])
 
 
 def entity_case_variants(spark: SparkSession, folder: str) -> DataFrame:
