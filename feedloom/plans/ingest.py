@@ -122,7 +122,12 @@ class Loader:
         writes = _WriteCounter(stop_after)
         result = RunResult(run, [d for d, _ in (directories or [])])
 
-        parsed = _stage(M.parse_messages(messages, self.config), f"{attempt}/parsed")
+        parsed = M.parse_messages(messages, self.config)
+        if self.config.hash_mode == "positional":
+            parsed = M.with_positional_fingerprint(parsed, self.config)
+        elif self.config.hash_mode != "canonical":
+            raise ValueError(f"unknown hash mode {self.config.hash_mode!r}")
+        parsed = _stage(parsed, f"{attempt}/parsed")
         run_tables = [r["storage_table"] for r in
                       parsed.where(F.col("storage_table").isNotNull()).select("storage_table").distinct().collect()]
         hist = history_of(self.store, run_tables, exclude_run=run.run_id) if history else None
@@ -191,7 +196,7 @@ class Loader:
             existing = self.store.columns(table)
             columns = S.widened_columns(existing, list(sources))
             self.store.add_columns(table, columns[len(existing):])
-        aligned = align_rows(rows, columns, sources, run)
+        aligned = align_rows(rows, columns, sources, run, self.config.null_token)
         self._append_new_rows(table, columns, aligned, run, writes, created_now)
         publish_schema(self.store, table, columns)
 
@@ -273,7 +278,7 @@ def _stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def cell_expr(column: str, sources: dict, run: RunContext):
+def cell_expr(column: str, sources: dict, run: RunContext, null_token: str | None = None):
     """Value of one table column for a loaded message: '' when the message lacks it.
 
     ``sources`` maps a column to (``key`` or ``extra``, source name); JSON null stays NULL.
@@ -292,13 +297,17 @@ def cell_expr(column: str, sources: dict, run: RunContext):
     if column in sources:
         kind, name = sources[column]
         src = M.payload_map() if kind == "key" else F.col("extras")
-        return F.when(F.map_contains_key(src, F.lit(name)), F.try_element_at(src, F.lit(name))).otherwise(F.lit(""))
+        value = F.try_element_at(src, F.lit(name))
+        if null_token is not None:
+            value = F.coalesce(value, F.lit(null_token))
+        return F.when(F.map_contains_key(src, F.lit(name)), value).otherwise(F.lit(""))
     return F.lit("")
 
 
-def align_rows(rows: DataFrame, columns: list[str], sources: dict, run: RunContext) -> DataFrame:
+def align_rows(rows: DataFrame, columns: list[str], sources: dict, run: RunContext,
+               null_token: str | None = None) -> DataFrame:
     """Lay loaded messages out as table rows: every table column, '' for what the message lacks."""
-    return rows.select(*[cell_expr(c, sources, run).alias(c) for c in columns])
+    return rows.select(*[cell_expr(c, sources, run, null_token).alias(c) for c in columns])
 
 
 def bad_record_rows(rows: DataFrame, run: RunContext) -> DataFrame:

@@ -75,3 +75,17 @@ def test_reconcile_failure_leaves_ledger_unchanged(spark, scratch, monkeypatch):
     with pytest.raises(ReconcileFailed):
         loader.ingest_run(RunContext("run-x", "2026-03-10 00:00:00"))
     assert store.read("load_ledger").count() == 0
+
+
+def test_positional_mode_reproduces_the_legacy_hash(spark, scratch):
+    from feedloom.config import IngestConfig
+
+    files, lines = landing(spark, {"b1": B1[:2] + B1[3:4]})
+    store = TableStore(spark, scratch)
+    loader = Loader(spark, store, files, lines, IngestConfig(hash_mode="positional", null_token="None"))
+    loader.ingest_run(RunContext("run-p", "2026-03-10 00:00:00"))
+    rows = {r["message__id"]: r["sha_key2"] for r in store.read("account").collect()}
+    assert rows["m01"] == '||1||Ann||{"Id":"1","Name":"Ann"}'
+    assert rows["m02"] == 'Oslo||2||||{"Id":"2","City":"Oslo"}'
+    contact = store.read("contact").first()
+    assert contact["email"] == "None" and contact["sha_key2"] == 'None||7||{"Id":"7","Email":null}'
