@@ -127,7 +127,7 @@ class Loader:
             parsed = M.with_positional_fingerprint(parsed, self.config)
         elif self.config.hash_mode != "canonical":
             raise ValueError(f"unknown hash mode {self.config.hash_mode!r}")
-        parsed = _stage(parsed, f"{attempt}/parsed")
+        parsed = _stage_bucketed(self.store, parsed, f"{attempt}/parsed", list(M.POSITION))
         run_tables = [r["storage_table"] for r in
                       parsed.where(F.col("storage_table").isNotNull()).select("storage_table").distinct().collect()]
         hist = history_of(self.store, run_tables, exclude_run=run.run_id) if history else None
@@ -269,6 +269,21 @@ def _run_concurrently(tasks: list, threads: int) -> list[str]:
     return [name for name, _ in tasks]
 
 
+def _stage_bucketed(store: TableStore, df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Stage a frame as a table bucketed on ``keys`` and read it back.
+
+    Classification joins the staged messages with one mark per fingerprint group on the message
+    position; with the staged side bucketed on that key only the marks are shuffled. The messages
+    arrive hash-partitioned on the same key with the same count, so each task writes one bucket file.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "stage_" + uuid.uuid4().hex[:16]
+    table = store.staging(name)
+    df.write.mode("errorifexists").bucketBy(n, *keys).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def _stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a frame once and read it back, cutting its lineage (survives losing executors)."""
     writer = df.write.mode("errorifexists")

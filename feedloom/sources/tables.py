@@ -106,6 +106,12 @@ class TableStore:
             f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION '{self.location}/_database'"
         )
 
+    def staging(self, name: str) -> str:
+        """Qualified name of a run's staging table, kept apart from the stored tables."""
+        db = self.database + "_staging"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)} LOCATION '{self.location}/_runs/_database'")
+        return f"{quote(db)}.{quote(name)}"
+
     def in_session(self, spark: SparkSession) -> "TableStore":
         """The same store seen through another session, such as a streaming micro-batch's."""
         return TableStore(spark, self.location, self.database)
