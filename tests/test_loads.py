@@ -89,3 +89,40 @@ def test_positional_mode_reproduces_the_legacy_hash(spark, scratch):
     assert rows["m02"] == 'Oslo||2||||{"Id":"2","City":"Oslo"}'
     contact = store.read("contact").first()
     assert contact["email"] == "None" and contact["sha_key2"] == 'None||7||{"Id":"7","Email":null}'
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 3, 4])
+def test_every_stop_point_resumes_to_the_same_counts(spark, scratch, stop_after):
+    import os
+
+    base_store, base = _loader(spark, os.path.join(scratch, "base"), {"b1": B1, "b2": B2}, max_batches=3)
+    ref = base.ingest_run(RunContext("run-s", "2026-03-10 00:00:00")).loaded_counts
+    store, loader = _loader(spark, os.path.join(scratch, "stopped"), {"b1": B1, "b2": B2}, max_batches=3)
+    run = RunContext("run-s", "2026-03-10 00:00:00")
+    try:
+        loader.ingest_run(run, stop_after=stop_after)
+    except StopRun:
+        pass
+    result = loader.ingest_run(run)
+    assert result.loaded_counts == ref
+    ledger = store.read("load_ledger").where(F.col("process__id") == "run-s")
+    assert ledger.count() == ledger.select("id").distinct().count() == 2
+
+
+def test_drain_laws(spark, scratch):
+    store, loader = _loader(spark, scratch, {"b1": B1, "b2": B2, "b3": B1[:3]}, max_batches=1)
+    n_read = loaded = 0
+    distinct = set()
+    while True:
+        r = loader.ingest_run(load_ts="2026-03-10 00:00:00")
+        if r is None:
+            break
+        n_read += r.n_read
+        for row in r.staged.collect():
+            if row["disposition"] == "loaded":
+                loaded += 1
+            if row["disposition"] in ("loaded", "dup_batch", "dup_history"):
+                distinct.add((row["table_name"], row["sha_key"]))
+    assert n_read == len(B1) + len(B2) + 3
+    assert loaded == len(distinct)
+    assert store.read("load_ledger").select("id").distinct().count() == store.read("load_ledger").count() == 3
