@@ -160,3 +160,41 @@ def classify(messages, history):
         else:
             out[key] = ("loaded", table, sha)
     return out
+
+
+def json_type(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, _Num):
+        return "integer" if v.is_int else "decimal"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def parsed_messages(messages):
+    """Per message: envelope fields (or None), normalized payload {key: text} (or None), payload types."""
+    out = []
+    for m in messages:
+        env = strict_object(m["raw"])
+        rec = dict(m, envelope=None, payload=None, types=None, extra_types=None)
+        if env is not None:
+            fields, types = {}, {}
+            for k, v in env:
+                fields[k] = value_text(v)
+                types[k] = json_type(v)
+            rec["envelope"] = fields
+            rec["extra_types"] = {k: t for k, t in types.items() if k not in KNOWN}
+            pl = strict_object(fields.get("entitydata"))
+            if pl is not None:
+                norm, ptypes = {}, {}
+                for k, v in pl:
+                    norm[k.lower()] = value_text(v)
+                    ptypes[k.lower()] = json_type(v)
+                rec["payload"], rec["types"] = norm, ptypes
+        out.append(rec)
+    return out
