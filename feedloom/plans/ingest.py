@@ -64,6 +64,7 @@ class StopRun(RuntimeError):
 class RunResult:
     run: RunContext
     directories: list[str]
+    staging_path: str | None = None
     n_read: int = 0
     counts: list = field(default_factory=list)
     written: list[str] = field(default_factory=list)
@@ -120,7 +121,7 @@ class Loader:
         """Classify and write the given messages as one run; commit ``directories`` if reconciled."""
         attempt = f"{self.store.location}/_runs/{run.run_id}/{uuid.uuid4().hex[:12]}"
         writes = _WriteCounter(stop_after)
-        result = RunResult(run, [d for d, _ in (directories or [])])
+        result = RunResult(run, [d for d, _ in (directories or [])], staging_path=attempt)
 
         parsed = M.parse_messages(messages, self.config)
         if self.config.hash_mode == "positional":
@@ -182,6 +183,20 @@ class Loader:
         result.report = report(inputs, loaded)
         return result
 
+    def remove_staging(self, result: RunResult) -> None:
+        """Delete the staging folder this run wrote, once its result is no longer read.
+
+        Only the attempt folder the run created itself is removed; ``result.staged`` is unusable after.
+        """
+        if not result.staging_path:
+            return
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(result.staging_path)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(path, True)
+        result.staged = None
+        result.staging_path = None
+
     # ---------------------------------------------------------------- sinks
 
     def _write_entity_table(self, table: str, rows: DataFrame, spec: list, run: RunContext, writes) -> None:

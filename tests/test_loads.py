@@ -126,3 +126,15 @@ def test_drain_laws(spark, scratch):
     assert n_read == len(B1) + len(B2) + 3
     assert loaded == len(distinct)
     assert store.read("load_ledger").select("id").distinct().count() == store.read("load_ledger").count() == 3
+
+
+def test_remove_staging_deletes_only_the_run_folder(spark, scratch):
+    import os
+
+    store, loader = _loader(spark, scratch, {"b1": B1})
+    result = loader.ingest_run(RunContext("run-c", "2026-03-10 00:00:00"))
+    path = result.staging_path.replace("file:", "")
+    assert os.path.isdir(path)
+    loader.remove_staging(result)
+    assert not os.path.exists(path)
+    assert store.read("account").count() == 2 and os.path.isdir(os.path.join(scratch, "account"))
