@@ -149,12 +149,14 @@ class Loader:
 
         loaded_tables = sorted({r["storage_table"] for r in result.counts if r["disposition"] == LOADED})
         tasks = []
+        layouts: dict[str, tuple[list[str], bool]] = {}
         if loaded_tables:
             needed = S.needed_columns(staged.where(F.col("sink").isin(*loaded_tables))).collect()
             for table in loaded_tables:
                 spec = [r for r in needed if r["storage_table"] == table]
                 rows = staged.where(F.col("sink") == table)
-                tasks.append((table, lambda t=table, r=rows, sp=spec: self._write_entity_table(t, r, sp, run, writes)))
+                tasks.append((table, lambda t=table, r=rows, sp=spec: layouts.__setitem__(
+                    t, self._write_entity_table(t, r, sp, run, writes))))
         if any(r["disposition"] in BAD_DISPOSITIONS for r in result.counts):
             bad = bad_record_rows(staged.where(F.col("sink") == BAD_RECORDS), run)
             tasks.append((BAD_RECORDS, lambda b=bad: self._append_new_rows(BAD_RECORDS, BAD_RECORDS_COLUMNS, b, run, writes)))
@@ -162,6 +164,8 @@ class Loader:
             dup = duplicate_record_rows(staged.where(F.col("sink") == DUPLICATE_RECORDS), run)
             tasks.append((DUPLICATE_RECORDS, lambda d=dup: self._append_new_rows(DUPLICATE_RECORDS, DUPLICATE_RECORDS_COLUMNS, d, run, writes)))
         result.written.extend(_run_concurrently(tasks, self.config.write_threads))
+        publish_schemas(self.store, {t: cols for t, (cols, _) in layouts.items()},
+                        {t for t, (_, new) in layouts.items() if new})
 
         from feedloom.plans.audit import count_loaded_in, report
 
@@ -199,7 +203,7 @@ class Loader:
 
     # ---------------------------------------------------------------- sinks
 
-    def _write_entity_table(self, table: str, rows: DataFrame, spec: list, run: RunContext, writes) -> None:
+    def _write_entity_table(self, table: str, rows: DataFrame, spec: list, run: RunContext, writes):
         sources = {r["column_name"]: (r["kind"], r["source_name"]) for r in spec}
         if len(sources) > self.config.max_columns:
             raise ValueError(f"table {table} needs {len(sources)} columns, more than {self.config.max_columns}")
@@ -213,7 +217,7 @@ class Loader:
             self.store.add_columns(table, columns[len(existing):])
         aligned = align_rows(rows, columns, sources, run, self.config.null_token)
         self._append_new_rows(table, columns, aligned, run, writes, created_now)
-        publish_schema(self.store, table, columns)
+        return columns, created_now
 
     def _append_new_rows(self, table: str, columns, rows: DataFrame, run: RunContext, writes,
                          created_now: bool = False) -> None:
@@ -363,33 +367,54 @@ def duplicate_record_rows(rows: DataFrame, run: RunContext) -> DataFrame:
 SCHEMA_VERSION_PROPERTY = "feedloom.schema.version"
 
 
-def schema_versions(store: TableStore, table: str) -> DataFrame:
-    """(version, value) of every schema document a table has had; none when it has none."""
+def _schema_root(store: TableStore) -> str:
+    return f"{store.location}/_schemas"
+
+
+def schema_versions(store: TableStore) -> DataFrame:
+    """(table, version, value) of every schema document published in the store."""
     from pyspark.errors import AnalysisException
 
     try:
-        return store.spark.read.text(f"{store.location}/_schemas/{table}").select("version", "value")
+        return store.spark.read.text(_schema_root(store)).select("table", "version", "value")
     except AnalysisException:
-        return store.spark.createDataFrame([], "version int, value string")
+        return store.spark.createDataFrame([], "table string, version int, value string")
 
 
-def publish_schema(store: TableStore, table: str, columns: list[str]) -> str:
-    """Write the table's record schema document as a new version and point the table at it.
+def publish_schemas(store: TableStore, tables: dict[str, list[str]], created: set[str] = frozenset()) -> dict[str, int]:
+    """Publish one new record schema document version per table, all in one write, and point each table
+    at its newest version.
 
-    Documents live at ``<store>/_schemas/<table>/version=<n>``; earlier versions stay where they are
-    and nothing is deleted first.
+    Documents live at ``<store>/_schemas/table=<t>/version=<n>``; earlier versions stay where they are
+    and nothing is deleted first. A table created in this run starts at version 1.
     """
+    if not tables:
+        return {}
     spark = store.spark
-    current = store.property(table, SCHEMA_VERSION_PROPERTY)
-    if current:
-        version = int(current) + 1
-    else:
-        latest = schema_versions(store, table).agg(F.max("version").alias("v")).first()["v"]
-        version = (latest or 0) + 1
-    path = f"{store.location}/_schemas/{table}/version={version}"
-    spark.createDataFrame([(S.avsc_document(columns),)], "value string").coalesce(1).write.mode("errorifexists").text(path)
-    store.set_property(table, SCHEMA_VERSION_PROPERTY, str(version))
-    return path
+    current: dict[str, int] = {}
+    unknown = []
+    for t in tables:
+        prop = None if t in created else store.property(t, SCHEMA_VERSION_PROPERTY)
+        if prop:
+            current[t] = int(prop)
+        elif t not in created:
+            unknown.append(t)
+    if unknown:
+        found = schema_versions(store).where(F.col("table").isin(*unknown)).groupBy("table").agg(
+            F.max("version").alias("v")).collect()
+        current.update({r["table"]: r["v"] for r in found})
+    versions = {t: current.get(t, 0) + 1 for t in tables}
+    rows = [(S.avsc_document(cols), t, versions[t]) for t, cols in tables.items()]
+    docs = spark.createDataFrame(rows, "value string, table string, version int")
+    docs.coalesce(1).write.mode("append").partitionBy("table", "version").text(_schema_root(store))
+    for t, v in versions.items():
+        store.set_property(t, SCHEMA_VERSION_PROPERTY, str(v))
+    return versions
+
+
+def publish_schema(store: TableStore, table: str, columns: list[str]) -> int:
+    """Publish a new schema document version for one table."""
+    return publish_schemas(store, {table: columns})[table]
 
 
 def read_schema(store: TableStore, table: str) -> str | None:
@@ -397,4 +422,4 @@ def read_schema(store: TableStore, table: str) -> str | None:
     version = store.property(table, SCHEMA_VERSION_PROPERTY)
     if not version:
         return None
-    return store.spark.read.text(f"{store.location}/_schemas/{table}/version={version}").first()["value"]
+    return store.spark.read.text(f"{_schema_root(store)}/table={table}/version={version}").first()["value"]
