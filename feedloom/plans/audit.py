@@ -345,7 +345,7 @@ DUPLICATE_SUMMARY_SQL = """
 WITH per_sha AS (
   SELECT lower(entitylogicalname) AS table_name, reason, sha_key, count(*) AS n
   FROM duplicate_records GROUP BY 1, 2, 3)
-SELECT table_name, reason, sum(n) AS n_rows, count(sha_key) AS n_distinct_sha, max(n) AS max_per_sha
+SELECT table_name, reason, CAST(sum(n) AS BIGINT) AS n_rows, count(sha_key) AS n_distinct_sha, max(n) AS max_per_sha
 FROM per_sha GROUP BY 1, 2
 """
 

@@ -281,7 +281,7 @@ def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 BATCH_LISTING_SQL = """
 SELECT batch_dir, max(modified_ts) AS date_ts, strftime(max(modified_ts), '%Y-%m-%d') AS date_,
-       count(*) AS n_files, sum(size_bytes) AS n_bytes
+       count(*) AS n_files, CAST(sum(size_bytes) AS BIGINT) AS n_bytes
 FROM landing_files
 WHERE file_name NOT LIKE '\\_%' ESCAPE '\\' AND file_name NOT LIKE '.%' AND size_bytes > 0
 GROUP BY batch_dir
