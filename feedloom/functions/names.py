@@ -61,7 +61,7 @@ def storage_extra_column(field_name: Column) -> Column:
 
 
 def safe_name_py(name: str, reserved: tuple[str, ...] = (), reserved_prefix: str | None = None) -> str:
-    """The same rule in plain Python, for names built on the driver (table DDL, tests)."""
+    """The same rule in plain Python, for names built on the Spark driver (table DDL, tests)."""
     if re.match(PLAIN_NAME, name) and name not in reserved and not (reserved_prefix and name.startswith(reserved_prefix)):
         return name
     digest = hashlib.sha256(name.encode("utf-8")).hexdigest()[:8]

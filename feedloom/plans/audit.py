@@ -319,7 +319,7 @@ def current_record_state(spark: SparkSession, folder: str) -> DataFrame:
     return _union(parts, schema, spark).where(~F.col("eventtype").eqNullSafe(F.lit("Delete")))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the queries it can state.
+# SQL stating what these queries return (DuckDB, tables registered as views under their names), used by the tests.
 
 LEDGER_ANOMALIES_SQL = """
 WITH listed AS (

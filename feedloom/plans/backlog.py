@@ -277,7 +277,7 @@ def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the queries it can state.
+# SQL stating what these queries return (DuckDB, tables registered as views under their names), used by the tests.
 
 BATCH_LISTING_SQL = """
 SELECT batch_dir, max(modified_ts) AS date_ts, strftime(max(modified_ts), '%Y-%m-%d') AS date_,

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers over the landing lines.
+"""Structured Streaming jobs over the landing lines.
 
 The landing lines arrive as files; a file stream source hands them over in micro-batches and the same
 operators as batch loading run on each one:

@@ -1,4 +1,4 @@
-"""Queries compared with DuckDB running their reference SQL over the same tables."""
+"""Queries compared with DuckDB running their SQL over the same tables."""
 
 import duckdb
 import pytest
@@ -36,7 +36,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, scale, query, sql):
+def test_query_matches_its_sql(spark, scale, query, sql):
     folder = data_dir(scale)
     got = query(spark, folder)
     con = _duck(folder)
