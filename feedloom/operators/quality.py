@@ -98,11 +98,16 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def require_unique(df: DataFrame, column: str) -> None:
-    """Stop the run when a value of ``column`` repeats."""
-    repeats = repeated_values(df, column).limit(5).collect()
+def require_unique(df: DataFrame, *columns: str) -> None:
+    """Stop the run when a value of ``columns`` repeats (NULLs in a single column are ignored)."""
+    if len(columns) == 1:
+        repeats = repeated_values(df, columns[0]).limit(5).collect()
+    else:
+        repeats = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_messages"))
+                   .where(F.col("n_messages") > 1).limit(5).collect())
     if repeats:
-        raise CheckFailed(f"{column} repeats: " + ", ".join(str(r[column]) for r in repeats))
+        shown = ", ".join(str(tuple(r[c] for c in columns)) for r in repeats)
+        raise CheckFailed(f"{', '.join(columns)} repeats: {shown}")
 
 
 def bad_envelope_rows(parsed: DataFrame, run: RunContext) -> DataFrame:

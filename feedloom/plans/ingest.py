@@ -46,6 +46,7 @@ from feedloom.config import (
 )
 from feedloom.operators import classify as C
 from feedloom.operators import messages as M
+from feedloom.operators import quality as Q
 from feedloom.operators import schema as S
 from feedloom.plans.inputs import history_of
 from feedloom.sources import landing
@@ -129,6 +130,9 @@ class Loader:
         elif self.config.hash_mode != "canonical":
             raise ValueError(f"unknown hash mode {self.config.hash_mode!r}")
         parsed = _stage_bucketed(self.store, parsed, f"{attempt}/parsed", list(M.POSITION))
+        # Every message must keep one identity through the run; the staged table is bucketed on it,
+        # so this check aggregates without a shuffle and stops the run before anything is written.
+        Q.require_unique(parsed, *M.POSITION)
         run_tables = [r["storage_table"] for r in
                       parsed.where(F.col("storage_table").isNotNull()).select("storage_table").distinct().collect()]
         hist = history_of(self.store, run_tables, exclude_run=run.run_id) if history else None

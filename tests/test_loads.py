@@ -138,3 +138,18 @@ def test_remove_staging_deletes_only_the_run_folder(spark, scratch):
     loader.remove_staging(result)
     assert not os.path.exists(path)
     assert store.read("account").count() == 2 and os.path.isdir(os.path.join(scratch, "account"))
+
+
+def test_repeated_message_identity_stops_before_any_write(spark, scratch):
+    from feedloom.operators.quality import CheckFailed
+    from helpers import FILE_SCHEMA, LINE_SCHEMA
+    import datetime as dt
+
+    files = spark.createDataFrame([("/l/b1/f", "/l/b1", "f", 10, dt.datetime(2026, 3, 1))], FILE_SCHEMA)
+    # made up for the test: two lines claim the same line number of one file
+    lines = spark.createDataFrame([(0, "/l/b1/f", "/l/b1", 1, B1[0]), (1, "/l/b1/f", "/l/b1", 1, B1[1])], LINE_SCHEMA)
+    store = TableStore(spark, scratch)
+    loader = Loader(spark, store, files, lines)
+    with pytest.raises(CheckFailed):
+        loader.ingest_run(RunContext("run-u", "2026-03-10 00:00:00"))
+    assert not store.exists("account") and store.read("load_ledger").count() == 0
