@@ -10,11 +10,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.config import HASH_COLUMNS, LEADING_COLUMNS
 from feedloom.functions.names import storage_column, storage_extra_column
+from feedloom.sources.tables import small_frame
 
 FIXED_COLUMNS = LEADING_COLUMNS + HASH_COLUMNS
 
@@ -29,18 +30,28 @@ def discover_keys(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _named_sources():
+    """(kind, source_name) of every payload key and extra envelope field of a message, as one array."""
+    keys = F.transform(F.col("payload")["key"], lambda k: F.struct(F.lit("key").alias("kind"), k.alias("source_name")))
+    extras = F.transform(F.map_keys("extras"), lambda k: F.struct(F.lit("extra").alias("kind"), k.alias("source_name")))
+    return F.concat(F.coalesce(keys, F.array().cast("array<struct<kind:string,source_name:string>>")),
+                    F.coalesce(extras, F.array().cast("array<struct<kind:string,source_name:string>>")))
+
+
+def _with_column_name(df: DataFrame) -> DataFrame:
+    name = F.when(F.col("kind") == "key", storage_column(F.col("source_name"))).otherwise(
+        storage_extra_column(F.col("source_name")))
+    return df.withColumn("column_name", name)
+
+
 def needed_columns(loaded: DataFrame) -> DataFrame:
     """(storage_table, table_name, kind, source_name, column_name) the loaded messages need.
 
-    kind is ``key`` for a payload key and ``extra`` for an extra envelope field.
+    kind is ``key`` for a payload key and ``extra`` for an extra envelope field. Both kinds come from one
+    pass over the messages.
     """
-    keys = loaded.select(
-        "storage_table", "table_name", F.lit("key").alias("kind"), F.explode(F.col("payload")["key"]).alias("source_name")
-    ).withColumn("column_name", storage_column(F.col("source_name")))
-    extras = loaded.select(
-        "storage_table", "table_name", F.lit("extra").alias("kind"), F.explode(F.map_keys("extras")).alias("source_name")
-    ).withColumn("column_name", storage_extra_column(F.col("source_name")))
-    return keys.unionByName(extras).distinct()
+    pairs = loaded.select("storage_table", "table_name", F.inline(_named_sources())).distinct()
+    return _with_column_name(pairs)
 
 
 def needed_columns_stream(parsed: DataFrame) -> DataFrame:
@@ -48,32 +59,32 @@ def needed_columns_stream(parsed: DataFrame) -> DataFrame:
 
     For streams: deduplicate downstream with state instead.
     """
-    keys = parsed.select("storage_table", "table_name", F.explode(F.col("payload")["key"]).alias("k")).select(
-        "storage_table", "table_name", storage_column(F.col("k")).alias("column_name"))
-    extras = parsed.select("storage_table", "table_name", F.explode(F.map_keys("extras")).alias("k")).select(
-        "storage_table", "table_name", storage_extra_column(F.col("k")).alias("column_name"))
-    return keys.unionByName(extras)
+    pairs = parsed.select("storage_table", "table_name", F.inline(_named_sources()))
+    return _with_column_name(pairs).select("storage_table", "table_name", "column_name")
 
 
 def stored_columns(spark: SparkSession, tables: dict[str, Sequence[str]]) -> DataFrame:
     """(storage_table, position, column_name) of existing tables, given their column lists."""
     rows = [(t, i + 1, c) for t, cols in tables.items() for i, c in enumerate(cols)]
-    return spark.createDataFrame(rows, "storage_table string, position int, column_name string")
+    return small_frame(spark, rows, "storage_table string, position int, column_name string")
 
 
 def schema_drift(needed: DataFrame, stored: DataFrame) -> DataFrame:
     """added / missing / kept / new_table per (table_name, column_name) of tables with loaded rows.
 
-    The fixed envelope, lineage and hash columns are not compared.
+    The fixed envelope, lineage and hash columns are not compared. ``needed`` is read once: the per-table
+    facts (its entity name, whether it has loaded rows) come from a window over the joined column list,
+    which holds one row per table column and stays small.
     """
-    need = needed.select("storage_table", "table_name", "column_name").distinct()
-    have = stored.where(~F.col("column_name").isin(*FIXED_COLUMNS)).select("storage_table", "column_name")
+    need = needed.select("storage_table", "table_name", "column_name").distinct().withColumn("needed", F.lit(True))
+    have = stored.where(~F.col("column_name").isin(*FIXED_COLUMNS)).select("storage_table", "column_name").withColumn(
+        "stored", F.lit(True))
     existing = stored.select("storage_table").distinct().withColumn("table_exists", F.lit(True))
-    tables = need.select("storage_table", "table_name").distinct().join(existing, "storage_table", "left")
-    both = need.drop("table_name").withColumn("needed", F.lit(True)).join(
-        have.withColumn("stored", F.lit(True)), ["storage_table", "column_name"], "full"
-    )
-    labelled = both.join(tables, "storage_table", "inner").select(
+    both = need.join(have, ["storage_table", "column_name"], "full")
+    per_table = Window.partitionBy("storage_table")
+    both = both.withColumn("table_name", F.max("table_name").over(per_table)).withColumn(
+        "any_needed", F.max(F.coalesce("needed", F.lit(False))).over(per_table))
+    labelled = both.where("any_needed").join(existing, "storage_table", "left").select(
         "table_name",
         "column_name",
         F.when(~F.coalesce("table_exists", F.lit(False)), F.lit("new_table"))

@@ -7,6 +7,8 @@ map-side combining, so one huge run or table does not collect into a single task
 
 from __future__ import annotations
 
+from feedloom.sources.tables import small_frame
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ STORED_TABLES = ("account", "contact", BAD_RECORDS, DUPLICATE_RECORDS, LEDGER)
 
 def _union(parts: list[DataFrame], schema: str, spark: SparkSession) -> DataFrame:
     if not parts:
-        return spark.createDataFrame([], schema)
+        return small_frame(spark, [], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -219,7 +221,7 @@ def scan_loaded(spark: SparkSession, folder: str) -> DataFrame:
             continue
         cols += [(name, i + 1, c) for i, c in enumerate(df.columns)]
         counts.append(df.select(F.lit(name).alias("table_name")).groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")))
-    layout = spark.createDataFrame(cols, "table_name string, position int, column_name string")
+    layout = small_frame(spark, cols, "table_name string, position int, column_name string")
     return layout.join(_union(counts, "table_name string, n_rows bigint", spark), "table_name")
 
 
@@ -247,7 +249,7 @@ def count_loaded_in(store, run_id: str, names) -> DataFrame:
         parts.append(df.where(F.col("process__id") == F.lit(run_id)).agg(F.count(F.lit(1)).alias("count_loaded"))
                      .select(F.lit(n).alias("table_name"), "count_loaded"))
     if missing:
-        parts.append(spark.createDataFrame([(n, 0) for n in missing], "table_name string, count_loaded bigint"))
+        parts.append(small_frame(spark, [(n, 0) for n in missing], "table_name string, count_loaded bigint"))
     return _union(parts, "table_name string, count_loaded bigint", spark)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.config import BAD_ENVELOPE, BAD_PAYLOAD, NO_ENTITY
-from feedloom.functions.names import storage_column, storage_extra_column
 from feedloom.operators import classify as C
 from feedloom.operators import messages as M
 from feedloom.operators import quality as Q
@@ -249,14 +248,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def storage_names(spark: SparkSession, folder: str) -> DataFrame:
     """Stored column name of every payload key and extra envelope field, per table, over all messages."""
     p = Inputs(spark, folder).parsed_all.where(F.col("payload_ok") & F.col("table_name").isNotNull())
-    keys = p.select("table_name", F.lit("key").alias("kind"), F.explode(F.col("payload")["key"]).alias("source_name"))
-    extras = p.select("table_name", F.lit("extra").alias("kind"), F.explode(F.map_keys("extras")).alias("source_name"))
-    return keys.unionByName(extras).distinct().withColumn(
-        "column_name",
-        F.when(F.col("kind") == "key", storage_column(F.col("source_name"))).otherwise(
-            storage_extra_column(F.col("source_name"))
-        ),
-    )
+    return S.needed_columns(p).select("table_name", "kind", "source_name", "column_name")
 
 
 def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ the chosen directories by default, so a plain retry reuses it.
 
 from __future__ import annotations
 
+from feedloom.sources.tables import small_frame
+
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -114,7 +116,7 @@ class Loader:
             return None
         dirs = [(r["batch_dir"], r["date_"]) for r in chosen]
         run = run or RunContext.for_directories([d for d, _ in dirs], load_ts)
-        dir_df = self.spark.createDataFrame(dirs, "batch_dir string, date_ string")
+        dir_df = small_frame(self.spark, dirs, "batch_dir string, date_ string")
         return self.load(self.messages_of(dir_df), run, dirs, stop_after=stop_after)
 
     def load(self, messages: DataFrame, run: RunContext, directories: list[tuple[str, str]] | None,
@@ -148,7 +150,7 @@ class Loader:
         result.n_read = sum(r["n"] for r in result.counts)
         if result.n_read == 0:
             self.commit(directories, run)
-            result.report = self.spark.createDataFrame([], "entitylogicalname string, count bigint, count_loaded bigint, difference bigint")
+            result.report = small_frame(self.spark, [], "entitylogicalname string, count bigint, count_loaded bigint, difference bigint")
             return result
 
         loaded_tables = sorted({r["storage_table"] for r in result.counts if r["disposition"] == LOADED})
@@ -182,12 +184,12 @@ class Loader:
             )
         self.commit(directories, run)
 
-        inputs = self.spark.createDataFrame(
+        inputs = small_frame(self.spark, 
             [(r["table_name"], r["storage_table"], r["n"]) for r in result.counts
              if r["disposition"] != BAD_ENVELOPE],
             "table_name string, storage_table string, n bigint",
         ).groupBy("table_name", "storage_table").agg(F.sum("n").alias("count"))
-        loaded = self.spark.createDataFrame(list(result.loaded_counts.items()), "table_name string, count_loaded bigint")
+        loaded = small_frame(self.spark, list(result.loaded_counts.items()), "table_name string, count_loaded bigint")
         result.report = report(inputs, loaded)
         return result
 
@@ -246,7 +248,7 @@ class Loader:
         if not directories:
             return
         ledger = self.ledger()
-        rows = self.spark.createDataFrame(
+        rows = small_frame(self.spark, 
             [(d, date_, run.run_id, run.load_ts) for d, date_ in directories], ", ".join(f"{c} string" for c in LEDGER_COLUMNS)
         )
         done = ledger.where(F.col("process__id") == F.lit(run.run_id)).select("id")
@@ -382,7 +384,7 @@ def schema_versions(store: TableStore) -> DataFrame:
     try:
         return store.spark.read.text(_schema_root(store)).select("table", "version", "value")
     except AnalysisException:
-        return store.spark.createDataFrame([], "table string, version int, value string")
+        return small_frame(store.spark, [], "table string, version int, value string")
 
 
 def publish_schemas(store: TableStore, tables: dict[str, list[str]], created: set[str] = frozenset()) -> dict[str, int]:
@@ -409,7 +411,7 @@ def publish_schemas(store: TableStore, tables: dict[str, list[str]], created: se
         current.update({r["table"]: r["v"] for r in found})
     versions = {t: current.get(t, 0) + 1 for t in tables}
     rows = [(S.avsc_document(cols), t, versions[t]) for t, cols in tables.items()]
-    docs = spark.createDataFrame(rows, "value string, table string, version int")
+    docs = small_frame(spark, rows, "value string, table string, version int")
     docs.coalesce(1).write.mode("append").partitionBy("table", "version").text(_schema_root(store))
     for t, v in versions.items():
         store.set_property(t, SCHEMA_VERSION_PROPERTY, str(v))

@@ -6,6 +6,8 @@ tables as Parquet. All frames are built lazily and shared, so a query only compu
 
 from __future__ import annotations
 
+from feedloom.sources.tables import small_frame
+
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ class Inputs:
     @cached_property
     def ledger(self) -> DataFrame:
         df = self.stored.read_or_none("load_ledger")
-        return df if df is not None else self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return df if df is not None else small_frame(self.spark, [], LEDGER_SCHEMA)
 
     @cached_property
     def batches(self) -> DataFrame:

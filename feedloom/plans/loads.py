@@ -7,6 +7,8 @@ job wrote. Production runs use :class:`feedloom.plans.ingest.Loader` on their ow
 
 from __future__ import annotations
 
+from feedloom.sources.tables import small_frame
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def _backlog_run(inp: Inputs, loader: Loader, run_id=None, load_ts=None):
     """All pending directories loaded as one run."""
     run = inp.pending_run(run_id, load_ts)
     dirs = [(r["batch_dir"], r["date_"]) for r in inp.pending.select("batch_dir", F.date_format("date_ts", "yyyy-MM-dd").alias("date_")).collect()]
-    dir_df = inp.spark.createDataFrame(dirs, "batch_dir string, date_ string")
+    dir_df = small_frame(inp.spark, dirs, "batch_dir string, date_ string")
     return loader.load(loader.messages_of(dir_df), run, dirs)
 
 
@@ -63,7 +65,7 @@ def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None, load
         run = inp._run_for(inp.chosen, None, None)
     result = loader.ingest_run(run)
     if result is None:
-        return spark.createDataFrame([], "entitylogicalname string, count bigint, count_loaded bigint, difference bigint")
+        return small_frame(spark, [], "entitylogicalname string, count bigint, count_loaded bigint, difference bigint")
     return result.report
 
 
@@ -72,13 +74,13 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
     inp, store, loader = _seeded(spark, folder, "reconcile")
     result = loader.ingest_run(inp._run_for(inp.chosen, None, None))
     if result is None:
-        return spark.createDataFrame([], "run_id string, n_read bigint, n_loaded bigint, n_bad bigint, n_duplicate bigint, ok boolean")
+        return small_frame(spark, [], "run_id string, n_read bigint, n_loaded bigint, n_bad bigint, n_duplicate bigint, ok boolean")
     counts = result.loaded_counts
     n_bad = counts.get(BAD_RECORDS, 0)
     n_dup = counts.get(DUPLICATE_RECORDS, 0)
     n_loaded = sum(v for k, v in counts.items() if k not in (BAD_RECORDS, DUPLICATE_RECORDS))
     ok = result.n_read == n_loaded + n_bad + n_dup
-    return spark.createDataFrame([(result.run.run_id, result.n_read, n_loaded, n_bad, n_dup, ok)],
+    return small_frame(spark, [(result.run.run_id, result.n_read, n_loaded, n_bad, n_dup, ok)],
                                  "run_id string, n_read bigint, n_loaded bigint, n_bad bigint, n_duplicate bigint, ok boolean")
 
 
@@ -125,7 +127,7 @@ def drain_backlog(spark: SparkSession, folder: str, run_prefix: str = "drain", l
         for d in dirs:
             c = counts.get(d, {"n": 0, "loaded": 0, "bad": 0, "dup": 0})
             rows.append((d, run_no, c["n"], c["loaded"], c["bad"], c["dup"]))
-    return spark.createDataFrame(
+    return small_frame(spark, 
         rows, "batch_dir string, run_no int, n_messages bigint, n_loaded bigint, n_bad bigint, n_duplicate bigint")
 
 
@@ -173,7 +175,7 @@ def load_late_files(spark: SparkSession, folder: str) -> DataFrame:
     late = audit.late_files(inp)
     paths = sorted(r["file_path"] for r in late.select("file_path").collect())
     if not paths:
-        return spark.createDataFrame([], "table_name string, disposition string, n_messages bigint")
+        return small_frame(spark, [], "table_name string, disposition string, n_messages bigint")
     run = RunContext.for_directories(paths, inp._run_for(inp.chosen, None, None).load_ts, salt="late")
     msgs = M.spread_by_position(landing.split_messages(landing.lines_of_files(inp.lines, late), inp.config.record_marker))
     result = loader.load(msgs, run, None)
@@ -189,7 +191,7 @@ def create_entity_table(spark: SparkSession, folder: str) -> DataFrame:
     result = _backlog_run(inp, loader)
     created = [t for t in result.written if t not in before and t not in (BAD_RECORDS, DUPLICATE_RECORDS)]
     cols = [(t, i + 1, c) for t in created for i, c in enumerate(store.columns(t))]
-    layout = spark.createDataFrame(cols, "table_name string, position int, column_name string")
+    layout = small_frame(spark, cols, "table_name string, position int, column_name string")
     counts = audit._union([store.read(t).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table_name"), "n_rows")
                            for t in created], "table_name string, n_rows bigint", spark)
     return layout.join(counts, "table_name")
@@ -225,7 +227,7 @@ def publish_avro_schemas(spark: SparkSession, folder: str) -> DataFrame:
         if t in (BAD_RECORDS, DUPLICATE_RECORDS):
             continue
         rows.append((t, len(store.columns(t)), read_schema(store, t)))
-    return spark.createDataFrame(rows, "table_name string, n_fields int, avsc string")
+    return small_frame(spark, rows, "table_name string, n_fields int, avsc string")
 
 
 def write_quarantine(spark: SparkSession, folder: str) -> DataFrame:

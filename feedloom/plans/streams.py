@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from feedloom.sources.tables import small_frame
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def stream_new_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts, once each, for payload keys stored tables lack and for entities without a table."""
     inp, store, _ = _seeded(spark, folder, "stream_new_columns", seed=False)
     rows = [(t, c) for t in inp.entity_tables for c in inp.stored.columns(t)]
-    stored = spark.createDataFrame(rows, "storage_table string, column_name string")
+    stored = small_frame(spark, rows, "storage_table string, column_name string")
     alerts = feed.new_column_alerts(feed.landing_line_stream(spark, folder), inp.files, stored, inp.config)
     target = f"{store.location}/new_column_alerts"
     q = (alerts.writeStream.outputMode("append").format("parquet").option("path", target)

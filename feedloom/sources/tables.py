@@ -85,14 +85,27 @@ def entity_tables(store) -> list[str]:
     """Stored tables that hold loaded messages: they carry fingerprints and are not side tables."""
     from feedloom.config import BAD_RECORDS, DUPLICATE_RECORDS, LEDGER
 
-    out = []
-    for name in store.tables():
-        if name in (BAD_RECORDS, DUPLICATE_RECORDS, LEDGER):
-            continue
-        cols = set(store.columns(name))
-        if {"sha_key", "sha_key2", "process__id", "entitylogicalname"} <= cols:
-            out.append(name)
-    return out
+    from concurrent.futures import ThreadPoolExecutor
+
+    names = [n for n in store.tables() if n not in (BAD_RECORDS, DUPLICATE_RECORDS, LEDGER)]
+    wanted = {"sha_key", "sha_key2", "process__id", "entitylogicalname"}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        columns = list(pool.map(store.columns, names))
+    return [n for n, cols in zip(names, columns) if wanted <= set(cols)]
+
+
+def small_frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A DataFrame of a few driver-side rows (names, counts), built from literals inside the JVM.
+
+    ``schema`` is a DDL string such as ``"a string, n bigint"``. Unlike ``createDataFrame`` on a list,
+    this starts no Python worker; use it only for small metadata, never for data.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    rows = list(rows)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 class TableStore:
