@@ -56,12 +56,18 @@ def read_landing_directory(spark: SparkSession, root: str) -> tuple[DataFrame, D
         F.monotonically_increasing_id().alias("row_pos"),
         "value",
     )
-    in_file = Window.partitionBy("file_path").orderBy("block_start", "row_pos")
-    lines = raw.select(
+    # Rows of one file split are consecutive in one partition, so a line's number is the lines of the
+    # file's earlier splits plus its place in its own split. The per-split table has one row per split,
+    # so no task ever holds all lines of a big file.
+    splits = raw.groupBy("file_path", "block_start").agg(
+        F.min("row_pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("offset", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
+    lines = raw.join(splits, ["file_path", "block_start"]).select(
         F.xxhash64("file_path", "block_start", "row_pos").alias("line_id"),
         "file_path",
         F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1).alias("batch_dir"),
-        F.row_number().over(in_file).cast("int").alias("line_no"),
+        (F.col("offset") + F.col("row_pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
         "value",
     )
     return files, lines

@@ -46,3 +46,16 @@ def test_loads_from_real_directories_oldest_first(spark, scratch):
     assert [d.rsplit("/", 1)[1] for d in second.directories] == ["b2"]
     assert loader.ingest_run() is None
     assert store.read("account").count() == 4
+
+
+def test_line_numbers_across_file_splits(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    body = [f"line {i} " + "x" * 200 for i in range(1, 3001)]
+    _write(os.path.join(root, "b1", "big.json"), "\n".join(body) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        files, lines = L.read_landing_directory(spark, root)
+        got = {r["line_no"]: r["value"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i: body[i - 1] for i in range(1, 3001)}
