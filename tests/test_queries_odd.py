@@ -60,3 +60,13 @@ def test_payload_value_type_counts_sum_to_key_counts(spark):
     per_key = norm.join(fp, ["file_path", "line_no", "piece_no"]).where(F.col("table_name").isNotNull() & (F.col("table_name") != "")).groupBy("table_name", "key").count()
     joined = types.select("table_name", "key", total.alias("t")).join(per_key, ["table_name", "key"], "full")
     assert joined.where(~F.col("t").eqNullSafe(F.col("count"))).count() == 0
+
+
+def test_row_ids_are_unique_and_sorted_output_is_ordered(spark):
+    folder = data_dir("odd")
+    ids = backlog.assign_row_ids(spark, folder)
+    assert ids.count() == ids.select("row_id").distinct().count()
+    names = [r["entitylogicalname"] for r in backlog.sort_by_entity(spark, folder).collect()]
+    nulls = [n for n in names if n is None]
+    rest = [n for n in names if n is not None]
+    assert names[: len(nulls)] == nulls and rest == sorted(rest, key=lambda s: s.encode("utf-8"))
