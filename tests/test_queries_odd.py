@@ -70,3 +70,19 @@ def test_row_ids_are_unique_and_sorted_output_is_ordered(spark):
     nulls = [n for n in names if n is None]
     rest = [n for n in names if n is not None]
     assert names[: len(nulls)] == nulls and rest == sorted(rest, key=lambda s: s.encode("utf-8"))
+
+
+def test_stage_counts_only_shrink(spark):
+    rows = backlog.stage_counts(spark, data_dir("sf0.01")).collect()
+    assert rows
+    for r in rows:
+        assert r["n_messages"] >= r["n_payload_ok"] >= r["n_after_dup_batch"] >= r["n_after_dup_history"] >= 0
+
+
+def test_count_loaded_counts_missing_tables_as_zero(spark, scratch):
+    from feedloom.sources.tables import TableStore
+
+    store = TableStore(spark, scratch)
+    store.create("bad_records", ["entitystring", "process__id", "load_ts", "reason"])
+    got = {r["table_name"]: r["count_loaded"] for r in audit.count_loaded_in(store, "r", ["bad_records", "nope"]).collect()}
+    assert got == {"bad_records": 0, "nope": 0}
