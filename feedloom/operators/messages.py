@@ -104,20 +104,19 @@ def with_positional_fingerprint(parsed: DataFrame, config: IngestConfig, max_tab
 
     The text is the message's values over its table's run-wide sorted key union ('' for a missing key,
     NULL values skipped unless ``null_token`` names their text), then the raw payload text. The key
-    unions are one row per table, counted before they are broadcast.
+    unions are one row per table, counted before they are broadcast (a shuffled join beyond the limit).
     """
-    from feedloom.operators.quality import checked_small
+    from feedloom.operators.quality import broadcast_if_small
 
     named = parsed.where(F.col("payload_ok") & F.col("table_name").isNotNull())
     unions = (
         named.select("table_name", F.explode(F.col("payload")["key"]).alias("key")).distinct()
         .groupBy("table_name").agg(F.array_sort(F.collect_list("key")).alias("_key_union"))
     )
-    unions = checked_small(unions, max_tables, "tables of the run")
     m = payload_map()
     if config.null_token is not None:
         m = F.transform_values(m, lambda k, v: F.coalesce(v, F.lit(config.null_token)))
-    joined = parsed.join(F.broadcast(unions), "table_name", "left")
+    joined = parsed.join(broadcast_if_small(unions, max_tables), "table_name", "left")
     text = fp.positional_text(m, F.col("_key_union"), F.col("entitydata"))
     ok = F.col("payload_ok") & F.col("table_name").isNotNull()
     out = joined.withColumn("sha_key2", F.when(ok, text).otherwise(F.col("sha_key2")))

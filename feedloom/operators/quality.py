@@ -131,6 +131,15 @@ def snapshot_rows_for(parsed: DataFrame, run: RunContext, reason: str) -> DataFr
     )
 
 
+def broadcast_if_small(df: DataFrame, limit: int = 200_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else left to a shuffled join.
+
+    The rows are counted first, so a broadcast side always has a proven size; beyond the limit the join
+    falls back to Spark's sort-merge or shuffled hash join.
+    """
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def checked_small(df: DataFrame, limit: int, what: str) -> DataFrame:
     """``df`` after checking it has at most ``limit`` rows, so that broadcasting it is safe."""
     n = df.count()

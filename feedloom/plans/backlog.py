@@ -255,10 +255,9 @@ def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Long form of each table's flat rows: one row per message and table column, '' for absent keys."""
     inp = Inputs(spark, folder)
     named = inp.parsed_pending.where(F.col("payload_ok") & F.col("table_name").isNotNull())
-    columns = Q.checked_small(S.discover_keys(named).select("table_name", F.col("key").alias("column_name")),
-                              inp.config.max_columns * 1000, "table columns")
+    columns = Q.broadcast_if_small(S.discover_keys(named).select("table_name", F.col("key").alias("column_name")))
     m = named.select(*POS, "table_name", M.payload_map().alias("m"))
-    out = m.join(F.broadcast(columns), "table_name")
+    out = m.join(columns, "table_name")
     return out.select(
         *POS,
         "table_name",

@@ -23,6 +23,6 @@ def test_classification_plan(spark):
     assert len(history_scans) == 2
 
 
-def test_flatten_broadcasts_only_the_checked_column_list(spark):
+def test_flatten_broadcasts_only_the_counted_column_list(spark):
     plan = _plan(backlog.flatten_payload(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan and "EvalPython" not in plan
