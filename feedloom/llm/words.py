@@ -7,6 +7,7 @@ process; of n distinct words, about n*n / 2**65 pairs share one by chance.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 #: One random number for each byte value, the same for both cases of A-Z.
 BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[[ord(c) for c in string.punctuation]] = 32
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
@@ -108,8 +111,11 @@ def span_hashes(codes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: n
     return mix(out)
 
 
-def hash_words(texts: pa.Array) -> Words:
+def hash_words(texts: pa.Array, signs: bool = True) -> Words:
+    """Hashes of all words; without signs, ASCII punctuation separates words as spaces do."""
     data, bounds = text_bytes(texts)
+    if not signs:
+        data = PLAIN[data]
     starts, ends = word_spans(data, bounds)
     return Words(span_hashes(BYTE_CODES, data, starts, ends), np.searchsorted(starts, bounds), starts, ends, data)
 
