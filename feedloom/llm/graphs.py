@@ -17,7 +17,7 @@ def stored(df: DataFrame) -> DataFrame:
     as results may be read, like a checkpoint.
     """
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/feedloom-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
