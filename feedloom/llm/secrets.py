@@ -175,10 +175,11 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = scan_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS
-    ]
+    counts = [number(kind) for kind in KINDS]
     known = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select(
         "doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[3]
