@@ -17,11 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Key of the object appended after the text; the NUL escape keeps it out of the way of real keys.
-END_MARKER_KEY = "\u0000feedloom-end"
-END_MARKER_JSON = '{"\\u0000feedloom-end":0}'
-_END_MARKER_PLAIN = "feedloom-end"
-
 STRICT_JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,8 +38,13 @@ def trim_ws(col: Column) -> Column:
     return F.trim(col, F.lit(WHITESPACE))
 
 
+def _end_key(text: Column) -> Column:
+    """Key of the object put after the text. It is the text's own hash, which no text holds as a key."""
+    return F.xxhash64(text).cast("string")
+
+
 def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("," + END_MARKER_JSON + "]"))
+    return F.concat(F.lit("["), text, F.lit(',{"'), _end_key(text), F.lit('":0}]'))
 
 
 def _well_formed(parsed: Column, text: Column) -> Column:
@@ -52,10 +52,9 @@ def _well_formed(parsed: Column, text: Column) -> Column:
     ok = (
         (F.size(parsed) == 2)
         & F.get(parsed, 0).isNotNull()
-        & F.coalesce(F.map_contains_key(F.get(parsed, 1), F.lit(END_MARKER_KEY)), F.lit(False))
+        & F.coalesce(F.map_contains_key(F.get(parsed, 1), _end_key(text)), F.lit(False))
         & trimmed.startswith("{")
         & trimmed.endswith("}")
-        & ~text.contains(_END_MARKER_PLAIN)
     )
     return F.coalesce(ok, F.lit(False))
 

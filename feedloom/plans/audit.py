@@ -123,23 +123,17 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uncommitted_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs that wrote rows but never committed the ledger: candidates for a resume or a clean-up."""
+    """Runs that wrote rows but never committed the ledger, per table: candidates for a resume or a clean-up."""
     inp = Inputs(spark, folder)
     parts = []
-    for kind, names in (("n_loaded", inp.entity_tables), ("n_bad", [BAD_RECORDS]), ("n_duplicate", [DUPLICATE_RECORDS])):
-        for n in names:
-            df = inp.stored.read_or_none(n)
-            if df is not None:
-                parts.append(df.groupBy("process__id").agg(
-                    F.count(F.lit(1)).alias("n"), F.min("load_ts").alias("t")).withColumn("kind", F.lit(kind)))
-    rows = _union(parts, "process__id string, n bigint, t string, kind string", spark)
-    committed = inp.ledger.select("process__id").distinct()
-    pending = rows.join(committed, "process__id", "left_anti")
-    return pending.groupBy("process__id").agg(
-        *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(k)
-          for k in ("n_loaded", "n_bad", "n_duplicate")],
-        F.min("t").alias("first_load_ts"),
-    )
+    for name in [*inp.entity_tables, BAD_RECORDS, DUPLICATE_RECORDS]:
+        df = inp.stored.read_or_none(name)
+        if df is not None:
+            parts.append(df.groupBy("process__id").agg(
+                F.count(F.lit(1)).alias("n_rows"), F.min("load_ts").alias("min_load_ts"), F.max("load_ts").alias("max_load_ts"),
+            ).select("process__id", F.lit(name).alias("table_name"), "n_rows", "min_load_ts", "max_load_ts"))
+    rows = _union(parts, "process__id string, table_name string, n_rows bigint, min_load_ts string, max_load_ts string", spark)
+    return rows.where("process__id is not null").join(inp.ledger.select("process__id").distinct(), "process__id", "left_anti")
 
 
 def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,31 +288,33 @@ def load_report(spark: SparkSession, folder: str, run_id: str | None = None) ->
 
 
 def current_record_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest stored change of each business record, with records whose latest change is a delete left out.
+    """Latest stored state of each business record, without those deleted since their last change.
 
-    Changes are ordered by modifiedon, then load time and message id; the latest is taken with a grouped
-    max_by, so a record with very many changes is combined map-side instead of sorted in one task.
+    Changes are ordered by modifiedon, then load time and message id. Deletes carry no modifiedon: one counts as later
+    than all changes loaded with it or before it. ``state`` holds the record's fields as JSON. The latest change is
+    taken with a grouped max_by, so a record with very many changes is combined map-side instead of sorted in one task.
     """
     inp = Inputs(spark, folder)
     parts = []
+    lineage = ["eventtype", "message__id", "process__id", "load_ts", "sha_key"]
     for name in inp.entity_tables:
         df = inp.stored.read(name)
         rid = name + "id"
         if rid not in df.columns:
             continue
-        order = F.struct(
-            (F.col("modifiedon") if "modifiedon" in df.columns else F.lit(None).cast("string")).alias("m"),
-            F.col("load_ts").alias("t"), F.col("message__id").alias("i"), F.col("sha_key").alias("s"))
-        state = F.struct(
-            F.col("eventtype").alias("eventtype"),
-            (F.col("modifiedon") if "modifiedon" in df.columns else F.lit(None).cast("string")).alias("modifiedon"),
-            "message__id", "process__id", "load_ts", "sha_key")
+        modified = F.col("modifiedon") if "modifiedon" in df.columns else F.lit(None).cast("string")
+        deleted = F.col("eventtype").eqNullSafe(F.lit("Delete"))
+        fields = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in lineage]))
+        state = F.struct(modified.alias("modifiedon"), *lineage, fields.alias("state"))
+        order = F.when(~deleted, F.struct(modified.alias("m"), "load_ts", "message__id", "sha_key"))
         latest = df.where(F.col(rid).isNotNull() & (F.col(rid) != "")).groupBy(F.col(rid).alias("record_id")).agg(
-            F.max_by(state, order).alias("s"), F.count(F.lit(1)).alias("n_changes"))
-        parts.append(latest.select(F.lit(name).alias("table_name"), "record_id", "s.*", "n_changes"))
-    schema = ("table_name string, record_id string, eventtype string, modifiedon string, message__id string, "
-              "process__id string, load_ts string, sha_key string, n_changes bigint")
-    return _union(parts, schema, spark).where(~F.col("eventtype").eqNullSafe(F.lit("Delete")))
+            F.max_by(state, order).alias("s"), F.count(F.lit(1)).alias("n_changes"),
+            F.max(F.when(deleted, F.col("load_ts"))).alias("deleted_ts"), F.max(F.when(~deleted, F.col("load_ts"))).alias("changed_ts"))
+        live = latest.where("changed_ts is not null and (deleted_ts is null or deleted_ts < changed_ts)")
+        parts.append(live.select(F.lit(name).alias("table_name"), "record_id", "s.*", "n_changes"))
+    schema = ("table_name string, record_id string, modifiedon string, eventtype string, message__id string, "
+              "process__id string, load_ts string, sha_key string, state string, n_changes bigint")
+    return _union(parts, schema, spark)
 
 
 # SQL stating what these queries return (DuckDB, tables registered as views under their names), used by the tests.

@@ -211,14 +211,17 @@ def disposition_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table of the pending run: messages, payloads parsed, after in-run and after history dedupe."""
-    c = classify_pending(Inputs(spark, folder)).where(F.col("table_name").isNotNull())
+    """Per table of the pending run: messages read, with a parsed payload, left after in-run and after history dedupe.
+
+    Messages that belong to no table are counted as read in a row without a table name.
+    """
     d = F.col("disposition")
-    return c.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(d != BAD_PAYLOAD).alias("n_payload_ok"),
-        F.count_if(d.isin("dup_history", "loaded")).alias("n_after_dup_batch"),
-        F.count_if(d == "loaded").alias("n_after_dup_history"),
+    named = F.col("table_name").isNotNull()
+    return classify_pending(Inputs(spark, folder)).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n_read"),
+        F.count_if(named & (d != BAD_PAYLOAD)).alias("n_parsed"),
+        F.count_if(named & d.isin("dup_history", "loaded")).alias("n_unique"),
+        F.count_if(named & (d == "loaded")).alias("n_loaded"),
     )
 
 

@@ -26,6 +26,7 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,7 @@ class Loader:
         Q.require_unique(parsed, *M.POSITION)
         run_tables = [r["storage_table"] for r in
                       parsed.where(F.col("storage_table").isNotNull()).select("storage_table").distinct().collect()]
+        run = result.run = self._as_first_tried(run, run_tables)
         hist = history_of(self.store, run_tables, exclude_run=run.run_id) if history else None
         classified = C.classify(parsed, hist)
         sink = (F.when(F.col("disposition") == LOADED, F.col("storage_table"))
@@ -193,6 +195,13 @@ class Loader:
         result.report = report(inputs, loaded)
         return result
 
+    def _as_first_tried(self, run: RunContext, tables: list[str]) -> RunContext:
+        """The run with the load time that its rows already carry, if an earlier attempt wrote some."""
+        written = [self.store.read(t).where(F.col("process__id") == F.lit(run.run_id)).select("load_ts")
+                   for t in [BAD_RECORDS, DUPLICATE_RECORDS, *tables] if self.store.exists(t)]
+        first = reduce(DataFrame.unionByName, written).agg(F.min("load_ts")).first()[0] if written else None
+        return run if first is None else RunContext(run.run_id, first)
+
     def remove_staging(self, result: RunResult) -> None:
         """Delete the staging folder this run wrote, once its result is no longer read.
 

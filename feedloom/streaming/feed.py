@@ -28,15 +28,13 @@ from feedloom.sources.tables import TableStore
 LINE_SCHEMA = "line_id bigint, file_path string, batch_dir string, line_no int, value string"
 
 
-def landing_line_stream(spark: SparkSession, folder: str, table: str = "landing_lines",
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    """The lines of ``<folder>/<table>.parquet`` (a file or a folder of files) as a stream."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def landing_line_stream(spark: SparkSession, folder: str, table: str = "landing_lines") -> DataFrame:
+    """The lines of ``<folder>/<table>.parquet`` (a file or a folder of files) as a stream.
+
+    All files that are there when the stream starts make one micro-batch, so no directory is split between two.
+    """
+    # As a pattern, the path may be a file too; a plain path must be a folder.
+    return spark.readStream.schema(LINE_SCHEMA).parquet(f"{folder}/{table}.parque[t]")
 
 
 def stream_ingest(lines: DataFrame, files: DataFrame, store: TableStore, checkpoint: str,

@@ -54,6 +54,15 @@ def test_retry_after_stop_writes_nothing_twice(spark, scratch):
     assert store.read("load_ledger").count() == 1
 
 
+def test_retry_at_a_later_time_commits(spark, scratch):
+    store, loader = _loader(spark, scratch, {"b1": B1}, max_batches=3)
+    with pytest.raises(StopRun):
+        loader.ingest_run(RunContext("run-l", "2026-03-10 00:00:00"), stop_after=3)
+    result = loader.ingest_run(RunContext("run-l", "2026-03-11 00:00:00"))
+    assert sum(result.loaded_counts.values()) == 8
+    assert [r["load_ts"] for r in store.read("load_ledger").collect()] == ["2026-03-10 00:00:00"]
+
+
 def test_empty_input_commits_without_tables(spark, scratch):
     store, loader = _loader(spark, scratch, {"b1": ["   ", ""]})
     result = loader.ingest_run(RunContext("run-e", "2026-03-10 00:00:00"))

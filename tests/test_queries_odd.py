@@ -76,7 +76,8 @@ def test_stage_counts_only_shrink(spark):
     rows = backlog.stage_counts(spark, data_dir("sf0.01")).collect()
     assert rows
     for r in rows:
-        assert r["n_messages"] >= r["n_payload_ok"] >= r["n_after_dup_batch"] >= r["n_after_dup_history"] >= 0
+        assert r["n_read"] >= r["n_parsed"] >= r["n_unique"] >= r["n_loaded"] >= 0
+    assert sum(r["n_read"] for r in rows) == backlog.classify_messages(spark, data_dir("sf0.01")).count()
 
 
 def test_count_loaded_counts_missing_tables_as_zero(spark, scratch):
