@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.sources.tables import checkpoint_root
 
+#: Links that one task joins at a time.
+CHUNK = 1 << 20
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write df as a new Parquet table under the checkpoint folder, which all executors share, and read it back.
@@ -21,27 +27,56 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace up to CHUNK links at a time by links from each of their nodes to the smallest one connected to it."""
+
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.concatenate([b.column(c).to_numpy() for c in ("a", "b") for b in held])
+        nodes, places = np.unique(ends, return_inverse=True)
+        x, y = places.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[x] != root[y]).any():
+            np.minimum.at(root, np.maximum(root[x], root[y]), np.minimum(root[x], root[y]))
+            while (root[root] != root).any():
+                root = root[root]
+        inner = np.flatnonzero(root != np.arange(len(nodes)))
+        return pa.record_batch({"a": nodes[inner], "b": nodes[root[inner]]})
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= CHUNK:
+            yield stars(held)
+            held = []
+    if held:
+        yield stars(held)
+
+
+def unsettled(edges: DataFrame) -> bool:
+    """Whether any node points at two others, or at one that points further."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    per_node = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return per_node.agg(F.count_if(F.expr("up > 1 or up = 1 and n > 1"))).first()[0] > 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """For each node of links (a, b), ``node`` and ``component``: the smallest node that it is connected to.
 
-    Every round points each node's larger neighbours, then its smaller ones, at its smallest neighbour. The number of
-    links never grows and the rounds needed grow with the logarithm of the longest path. Minima are combined before
-    the shuffle, so a node with very many links does not slow a round down.
+    Links that lie in one partition are joined there first. Every round then points each node's larger neighbours, and
+    after that its smaller ones, at its smallest neighbour, until all point at the smallest node of their group. The
+    number of links never grows and the rounds needed grow with the logarithm of the longest path. Minima are combined
+    before the shuffle, so a node with very many links does not slow a round down.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    edges = links.where("a <> b").select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
+    edges = stored(edges.distinct().mapInArrow(joined_within, "a long, b long"))
+    while unsettled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         larger = larger.where("a <> b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
-        edges = stored(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        edges = stored(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct().mapInArrow(joined_within, "a long, b long"))
     roots = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
