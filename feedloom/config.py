@@ -49,7 +49,6 @@ class IngestConfig:
     max_batches: directories one run loads at most, oldest first.
     hash_mode: "canonical" (default, independent of other rows) or "positional" (the legacy rule).
     hash_extra_columns: envelope columns appended to the canonical fingerprint.
-    max_columns: a table needing more columns than this fails the run instead of producing a huge schema.
     write_threads: table writes of one run submitted concurrently as separate Spark jobs.
     null_token: when set, JSON null values are stored (and hashed in positional mode) as this text, as
         older loads did with ``"None"``; by default they stay SQL NULL.
@@ -59,7 +58,6 @@ class IngestConfig:
     max_batches: int = 3
     hash_mode: str = "canonical"
     hash_extra_columns: tuple[str, ...] = ("eventtype",)
-    max_columns: int = 5000
     write_threads: int = 8
     null_token: str | None = None
 

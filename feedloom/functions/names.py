@@ -56,8 +56,10 @@ def storage_column(key: Column) -> Column:
 
 
 def storage_extra_column(field_name: Column) -> Column:
-    """Column an extra envelope field is stored in: ``env__`` + its lower-cased name, made safe."""
-    return _safe_expr(F.concat(F.lit(EXTRA_FIELD_PREFIX), F.lower(field_name)), RESERVED_COLUMN_NAMES, None)
+    """Column an extra envelope field is stored in: ``env__`` + its lower-cased name if that is legal, else made safe."""
+    name = F.lower(field_name)
+    safe = _safe_expr(name, RESERVED_COLUMN_NAMES, EXTRA_FIELD_PREFIX)
+    return F.when(safe == name, F.concat(F.lit(EXTRA_FIELD_PREFIX), name)).otherwise(safe)
 
 
 def safe_name_py(name: str, reserved: tuple[str, ...] = (), reserved_prefix: str | None = None) -> str:

@@ -2,7 +2,8 @@
 
 :func:`parse_messages` adds every per-message column the later stages need, without any shuffle:
 
-* envelope_ok, entitydata, entitylogicalname, eventtype, messageid, extras (map of other fields);
+* envelope_ok, entitydata, entitylogicalname, eventtype, messageid, extras (map of other fields) and
+  extra_fields (the same by lower-cased name, of equal names the last in the text);
 * table_name (lower-cased entity name, NULL when absent or empty) and storage_table;
 * payload_ok, payload (sorted unique lower-cased (key, value) entries), n_keys;
 * sha_key2 and sha_key, the canonical fingerprint.
@@ -49,10 +50,13 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     staged = with_last_wins(with_strict_entries(messages, "raw", "_env"), "_env", "_env_u", lower_keys=False)
     known = F.array(*[F.lit(k) for k in KNOWN_ENVELOPE_FIELDS])
     staged = staged.withColumn("_env_m", F.map_from_entries("_env_u"))
+    staged = staged.withColumn("_extra", F.filter("_env", lambda e: ~F.array_contains(known, e["key"])))
+    staged = with_last_wins(staged, "_extra", "_extra_u", lower_keys=True)
     cols = {"envelope_ok": F.col("_env").isNotNull()}
     for name in KNOWN_ENVELOPE_FIELDS:
         cols[name] = F.try_element_at(F.col("_env_m"), F.lit(name))
     cols["extras"] = F.map_filter(F.col("_env_m"), lambda k, v: ~F.array_contains(known, k))
+    cols["extra_fields"] = F.map_from_entries("_extra_u")
     return materialized(staged.select(*base, *[c.alias(k) for k, c in cols.items()]))
 
 
@@ -99,15 +103,13 @@ def spread_by_position(messages: DataFrame, partitions: int | None = None) -> Da
     return messages.repartition(n, *POSITION)
 
 
-def with_positional_fingerprint(parsed: DataFrame, config: IngestConfig, max_tables: int = 100_000) -> DataFrame:
+def with_positional_fingerprint(parsed: DataFrame, config: IngestConfig) -> DataFrame:
     """Replace sha_key2 / sha_key by the legacy positional fingerprint of each message.
 
     The text is the message's values over its table's run-wide sorted key union ('' for a missing key,
     NULL values skipped unless ``null_token`` names their text), then the raw payload text. The key
-    unions are one row per table, counted before they are broadcast (a shuffled join beyond the limit).
+    unions are one row per table.
     """
-    from feedloom.operators.quality import broadcast_if_small
-
     named = parsed.where(F.col("payload_ok") & F.col("table_name").isNotNull())
     unions = (
         named.select("table_name", F.explode(F.col("payload")["key"]).alias("key")).distinct()
@@ -116,7 +118,7 @@ def with_positional_fingerprint(parsed: DataFrame, config: IngestConfig, max_tab
     m = payload_map()
     if config.null_token is not None:
         m = F.transform_values(m, lambda k, v: F.coalesce(v, F.lit(config.null_token)))
-    joined = parsed.join(broadcast_if_small(unions, max_tables), "table_name", "left")
+    joined = parsed.join(unions, "table_name", "left")
     text = fp.positional_text(m, F.col("_key_union"), F.col("entitydata"))
     ok = F.col("payload_ok") & F.col("table_name").isNotNull()
     out = joined.withColumn("sha_key2", F.when(ok, text).otherwise(F.col("sha_key2")))
@@ -144,11 +146,6 @@ def snapshot(run_id: Column, load_ts: Column) -> Column:
     return F.to_json(F.map_filter(members, lambda k, v: v.isNotNull()))
 
 
-def extra_keys(df: DataFrame) -> DataFrame:
-    """One row per message and extra envelope field: field_name and its value text."""
-    return df.select(*POSITION, "table_name", F.explode("extras").alias("field_name", "value"))
-
-
 def exploded_payload(df: DataFrame, columns: Sequence[str] = POSITION) -> DataFrame:
     """One row per message and payload key: key and value text."""
     return df.select(*columns, F.inline("payload"))

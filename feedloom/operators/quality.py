@@ -6,7 +6,7 @@ steps build side-table rows for malformed messages; the guards stop a run before
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.config import BAD_ENVELOPE, RunContext
@@ -17,51 +17,18 @@ class CheckFailed(RuntimeError):
     """A run's guard failed; nothing has been written."""
 
 
-def divert_condition(df: DataFrame, column: str, condition) -> Column | None:
-    """The predicate a row must meet to be diverted, or None when the column is missing.
+def divert_rows(df: DataFrame, column: str, condition) -> tuple[DataFrame, DataFrame]:
+    """(kept, diverted): rows whose column meets the condition, and all others.
 
-    ``condition`` is ``"null"``, ``"not null"`` (any case, any spacing) or a literal compared null-safely.
+    The condition is "null" or "not null", in any case and spacing, or a value to equal. A missing column diverts nothing.
     """
     if column not in df.columns:
-        return None
-    c = F.col(column)
-    if isinstance(condition, str) and condition.lower() == "null":
-        return c.isNull()
-    if isinstance(condition, str) and condition.lower().replace(" ", "") == "notnull":
-        return c.isNotNull()
-    return c.eqNullSafe(F.lit(condition))
-
-
-def divert_rows(
-    df: DataFrame,
-    column: str,
-    condition,
-    rename_to: str | None = None,
-    reason: str | None = None,
-    diverted_columns: list[str] | None = None,
-    drop_column: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """(kept, diverted): rows meeting the condition are diverted, every other row is kept.
-
-    The two sides partition the input exactly (a NULL never meets an equality). The diverted side may
-    rename the deciding column, carry a reason and keep only chosen columns; the kept side may drop the
-    deciding column. A missing column diverts nothing.
-    """
-    pred = divert_condition(df, column, condition)
-    if pred is None:
         return df, df.limit(0)
-    meets = F.coalesce(pred, F.lit(False))
-    kept = df.where(~meets)
-    diverted = df.where(meets)
-    if rename_to:
-        diverted = diverted.withColumnRenamed(column, rename_to)
-    if reason is not None:
-        diverted = diverted.withColumn("reason", F.lit(reason))
-    if diverted_columns:
-        diverted = diverted.select(*diverted_columns)
-    if drop_column:
-        kept = kept.drop(column)
-    return kept, diverted
+    value = F.col(column)
+    words = "".join(condition.lower().split()) if isinstance(condition, str) else ""
+    tests = {"null": value.isNull(), "notnull": value.isNotNull()}
+    meets = tests.get(words, value.eqNullSafe(F.lit(condition)))
+    return df.where(~meets), df.where(meets)
 
 
 def project_envelope(df: DataFrame) -> DataFrame:
@@ -83,9 +50,12 @@ def assign_row_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("row_id", F.monotonically_increasing_id())
 
 
-def sort_by_entity(df: DataFrame) -> DataFrame:
-    """Order by entity name ascending, NULLs first, text compared by code point."""
-    return df.orderBy(F.col("entitylogicalname").asc_nulls_first())
+def sort_by_entity(df: DataFrame, *ties: str) -> DataFrame:
+    """Order by entity name ascending, NULLs first, text compared by code point; then by ties.
+
+    Ties let the rows of one frequent name be sorted by several tasks.
+    """
+    return df.orderBy(F.col("entitylogicalname").asc_nulls_first(), *ties)
 
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
@@ -129,20 +99,3 @@ def snapshot_rows_for(parsed: DataFrame, run: RunContext, reason: str) -> DataFr
         F.lit(run.load_ts).alias("load_ts"),
         F.lit(reason).alias("reason"),
     )
-
-
-def broadcast_if_small(df: DataFrame, limit: int = 200_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else left to a shuffled join.
-
-    The rows are counted first, so a broadcast side always has a proven size; beyond the limit the join
-    falls back to Spark's sort-merge or shuffled hash join.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def checked_small(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """``df`` after checking it has at most ``limit`` rows, so that broadcasting it is safe."""
-    n = df.count()
-    if n > limit:
-        raise CheckFailed(f"{what}: {n} rows, more than the limit of {limit}")
-    return df

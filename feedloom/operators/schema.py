@@ -33,7 +33,7 @@ def discover_keys(parsed: DataFrame) -> DataFrame:
 def _named_sources():
     """(kind, source_name) of every payload key and extra envelope field of a message, as one array."""
     keys = F.transform(F.col("payload")["key"], lambda k: F.struct(F.lit("key").alias("kind"), k.alias("source_name")))
-    extras = F.transform(F.map_keys("extras"), lambda k: F.struct(F.lit("extra").alias("kind"), k.alias("source_name")))
+    extras = F.transform(F.map_keys("extra_fields"), lambda k: F.struct(F.lit("extra").alias("kind"), k.alias("source_name")))
     return F.concat(F.coalesce(keys, F.array().cast("array<struct<kind:string,source_name:string>>")),
                     F.coalesce(extras, F.array().cast("array<struct<kind:string,source_name:string>>")))
 
@@ -54,15 +54,6 @@ def needed_columns(loaded: DataFrame) -> DataFrame:
     return _with_column_name(pairs)
 
 
-def needed_columns_stream(parsed: DataFrame) -> DataFrame:
-    """(storage_table, table_name, column_name) pairs per message, without a global distinct.
-
-    For streams: deduplicate downstream with state instead.
-    """
-    pairs = parsed.select("storage_table", "table_name", F.inline(_named_sources()))
-    return _with_column_name(pairs).select("storage_table", "table_name", "column_name")
-
-
 def stored_columns(spark: SparkSession, tables: dict[str, Sequence[str]]) -> DataFrame:
     """(storage_table, position, column_name) of existing tables, given their column lists."""
     rows = [(t, i + 1, c) for t, cols in tables.items() for i, c in enumerate(cols)]
@@ -111,21 +102,3 @@ def avsc_document(columns: Sequence[str]) -> str:
     """Record schema document: every field an optional string defaulting to empty text."""
     fields = [{"name": c, "type": ["string", "null"], "default": ""} for c in columns]
     return json.dumps({"type": "record", "name": "topLevelRecord", "fields": fields}, separators=(",", ":"))
-
-
-def avsc_documents(table_columns: DataFrame) -> DataFrame:
-    """(table_name, n_fields, avsc) from (table_name, position, column_name) rows, one document per table."""
-    field = F.struct(
-        F.col("column_name").alias("name"),
-        F.array(F.lit("string"), F.lit("null")).alias("type"),
-        F.lit("").alias("default"),
-    )
-    grouped = table_columns.groupBy("table_name").agg(
-        F.array_sort(F.collect_list(F.struct("position", field.alias("field")))).alias("fields")
-    )
-    doc = F.struct(
-        F.lit("record").alias("type"),
-        F.lit("topLevelRecord").alias("name"),
-        F.transform("fields", lambda f: f["field"]).alias("fields"),
-    )
-    return grouped.select("table_name", F.size("fields").cast("int").alias("n_fields"), F.to_json(doc).alias("avsc"))

@@ -112,10 +112,11 @@ def snapshot_rows(spark: SparkSession, folder: str, run_id: str | None = None, l
 
 
 def stamp_lineage(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
-    """Every pending message stamped with the run id and load time its written rows carry."""
+    """Every message of the next run stamped with the run id and load time its written rows carry."""
     inp = Inputs(spark, folder)
-    run = inp.pending_run(run_id, load_ts)
-    return Q.stamp_lineage(inp.messages_pending, run).select(*POS, "batch_dir", "process__id", "load_ts")
+    run = inp.chosen_run(run_id, load_ts)
+    messages = inp.split(landing.lines_of_directories(inp.files, inp.lines, inp.chosen))
+    return Q.stamp_lineage(messages, run).select(*POS, "process__id", "load_ts")
 
 
 def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +127,7 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
 def sort_by_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed pending messages in ascending entity name, NULLs first."""
     p = M.parse_envelopes(Inputs(spark, folder).messages_pending).where("envelope_ok")
-    return Q.sort_by_entity(p).select(*POS, "entitylogicalname")
+    return Q.sort_by_entity(p, *POS).select(*POS, "entitylogicalname")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,22 +136,6 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return Q.repeated_values(p, "messageid").select("messageid", "n_messages")
 
 
-def quarantine_envelopes(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
-    """bad_records rows for pending messages whose envelope is not valid JSON, verbatim."""
-    inp = Inputs(spark, folder)
-    run = inp.pending_run(run_id, load_ts)
-    p = M.parse_envelopes(inp.messages_pending)
-    return Q.bad_envelope_rows(p, run)
-
-
-def quarantine_payloads(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
-    """bad_records rows, as snapshots, for named pending messages whose payload did not parse."""
-    inp = Inputs(spark, folder)
-    run = inp.pending_run(run_id, load_ts)
-    p = inp.parsed_pending.where(F.col("envelope_ok") & F.col("table_name").isNotNull() & ~F.col("payload_ok"))
-    return Q.snapshot_rows_for(p, run, BAD_PAYLOAD).select(*POS, "entitystring", "process__id", "load_ts", "reason")
-
-
 def list_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-empty entity names of the pending run, as written and as table names."""
     p = M.routed(M.parse_envelopes(Inputs(spark, folder).messages_pending))
@@ -249,16 +234,17 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def storage_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored column name of every payload key and extra envelope field, per table, over all messages."""
-    p = Inputs(spark, folder).parsed_all.where(F.col("payload_ok") & F.col("table_name").isNotNull())
-    return S.needed_columns(p).select("table_name", "kind", "source_name", "column_name")
+    """Stored column name of every payload key and extra envelope field of the pending messages, per table."""
+    p = Inputs(spark, folder).parsed_pending.where(F.col("envelope_ok") & F.col("table_name").isNotNull())
+    source = F.when(F.col("kind") == "key", "payload").otherwise("envelope")
+    return S.needed_columns(p).select("table_name", source.alias("source"), F.col("source_name").alias("name"), "column_name")
 
 
 def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Long form of each table's flat rows: one row per message and table column, '' for absent keys."""
     inp = Inputs(spark, folder)
     named = inp.parsed_pending.where(F.col("payload_ok") & F.col("table_name").isNotNull())
-    columns = Q.broadcast_if_small(S.discover_keys(named).select("table_name", F.col("key").alias("column_name")))
+    columns = S.discover_keys(named).select("table_name", F.col("key").alias("column_name"))
     m = named.select(*POS, "table_name", M.payload_map().alias("m"))
     out = m.join(columns, "table_name")
     return out.select(

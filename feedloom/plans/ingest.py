@@ -53,7 +53,7 @@ from feedloom.operators import quality as Q
 from feedloom.operators import schema as S
 from feedloom.plans.inputs import history_of
 from feedloom.sources import landing
-from feedloom.sources.tables import TableStore
+from feedloom.sources.tables import ParquetFolder, TableStore
 
 
 class ReconcileFailed(RuntimeError):
@@ -81,12 +81,14 @@ class Loader:
     """Runs loads from a landing area (files and lines frames) into a :class:`TableStore`."""
 
     def __init__(self, spark: SparkSession, store: TableStore, files: DataFrame, lines: DataFrame,
-                 config: IngestConfig | None = None):
+                 config: IngestConfig | None = None, earlier: ParquetFolder | None = None):
+        """earlier holds tables whose rows count as loaded too, and are only read."""
         self.spark = spark
         self.store = store
         self.files = files
         self.lines = lines
         self.config = config or IngestConfig()
+        self.earlier = earlier
 
     # ---------------------------------------------------------------- selection
 
@@ -139,7 +141,7 @@ class Loader:
         run_tables = [r["storage_table"] for r in
                       parsed.where(F.col("storage_table").isNotNull()).select("storage_table").distinct().collect()]
         run = result.run = self._as_first_tried(run, run_tables)
-        hist = history_of(self.store, run_tables, exclude_run=run.run_id) if history else None
+        hist = self._history(run_tables, run) if history else None
         classified = C.classify(parsed, hist)
         sink = (F.when(F.col("disposition") == LOADED, F.col("storage_table"))
                 .when(F.col("disposition").isin(*BAD_DISPOSITIONS), F.lit(BAD_RECORDS))
@@ -167,10 +169,10 @@ class Loader:
                     t, self._write_entity_table(t, r, sp, run, writes))))
         if any(r["disposition"] in BAD_DISPOSITIONS for r in result.counts):
             bad = bad_record_rows(staged.where(F.col("sink") == BAD_RECORDS), run)
-            tasks.append((BAD_RECORDS, lambda b=bad: self._append_new_rows(BAD_RECORDS, BAD_RECORDS_COLUMNS, b, run, writes)))
+            tasks.append((BAD_RECORDS, lambda b=bad: self.append_new_rows(BAD_RECORDS, BAD_RECORDS_COLUMNS, b, run, writes)))
         if any(r["disposition"] in DUPLICATE_DISPOSITIONS for r in result.counts):
             dup = duplicate_record_rows(staged.where(F.col("sink") == DUPLICATE_RECORDS), run)
-            tasks.append((DUPLICATE_RECORDS, lambda d=dup: self._append_new_rows(DUPLICATE_RECORDS, DUPLICATE_RECORDS_COLUMNS, d, run, writes)))
+            tasks.append((DUPLICATE_RECORDS, lambda d=dup: self.append_new_rows(DUPLICATE_RECORDS, DUPLICATE_RECORDS_COLUMNS, d, run, writes)))
         result.written.extend(_run_concurrently(tasks, self.config.write_threads))
         publish_schemas(self.store, {t: cols for t, (cols, _) in layouts.items()},
                         {t for t, (_, new) in layouts.items() if new})
@@ -195,6 +197,11 @@ class Loader:
         result.report = report(inputs, loaded)
         return result
 
+    def _history(self, tables: list[str], run: RunContext) -> DataFrame | None:
+        found = [history_of(s, tables, exclude_run=run.run_id) for s in (self.store, self.earlier) if s is not None]
+        found = [h for h in found if h is not None]
+        return reduce(DataFrame.unionByName, found) if found else None
+
     def _as_first_tried(self, run: RunContext, tables: list[str]) -> RunContext:
         """The run with the load time that its rows already carry, if an earlier attempt wrote some."""
         written = [self.store.read(t).where(F.col("process__id") == F.lit(run.run_id)).select("load_ts")
@@ -219,9 +226,7 @@ class Loader:
     # ---------------------------------------------------------------- sinks
 
     def _write_entity_table(self, table: str, rows: DataFrame, spec: list, run: RunContext, writes):
-        sources = {r["column_name"]: (r["kind"], r["source_name"]) for r in spec}
-        if len(sources) > self.config.max_columns:
-            raise ValueError(f"table {table} needs {len(sources)} columns, more than {self.config.max_columns}")
+        sources = column_sources(spec)
         created_now = not self.store.exists(table)
         if created_now:
             columns = S.new_table_columns(list(sources))
@@ -231,10 +236,10 @@ class Loader:
             columns = S.widened_columns(existing, list(sources))
             self.store.add_columns(table, columns[len(existing):])
         aligned = align_rows(rows, columns, sources, run, self.config.null_token)
-        self._append_new_rows(table, columns, aligned, run, writes, created_now)
+        self.append_new_rows(table, columns, aligned, run, writes, created_now)
         return columns, created_now
 
-    def _append_new_rows(self, table: str, columns, rows: DataFrame, run: RunContext, writes,
+    def append_new_rows(self, table: str, columns, rows: DataFrame, run: RunContext, writes=None,
                          created_now: bool = False) -> None:
         """Append rows the table does not hold yet for this run (all of them on a first attempt).
 
@@ -243,13 +248,16 @@ class Loader:
         if not self.store.exists(table):
             self.store.create(table, columns)
             created_now = True
+        have = self.store.columns(table)
+        self.store.add_columns(table, [c for c in columns if c not in have])
         rows = rows.select(*columns)
         stored = self.store.read(table).where(F.col("process__id") == F.lit(run.run_id))
         if not created_now and stored.limit(1).count() > 0:
             keep = [c for c in columns if c != "load_ts"]
             done = stored.select(*keep)
             rows = rows.select(*keep).exceptAll(done).withColumn("load_ts", F.lit(run.load_ts)).select(*columns)
-        writes.before_write()
+        if writes is not None:
+            writes.before_write()
         self.store.append(table, rows)
 
     def commit(self, directories: list[tuple[str, str]] | None, run: RunContext) -> None:
@@ -327,10 +335,18 @@ def _stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def column_sources(needed: list) -> dict[str, list[tuple[str, str]]]:
+    """For each column, the payload key and the extra field (kind, name) that fill it, in this order."""
+    sources: dict[str, list[tuple[str, str]]] = {}
+    for r in sorted(needed, key=lambda r: r["kind"] != "key"):
+        sources.setdefault(r["column_name"], []).append((r["kind"], r["source_name"]))
+    return sources
+
+
 def cell_expr(column: str, sources: dict, run: RunContext, null_token: str | None = None):
     """Value of one table column for a loaded message: '' when the message lacks it.
 
-    ``sources`` maps a column to (``key`` or ``extra``, source name); JSON null stays NULL.
+    ``sources`` is what :func:`column_sources` gives; JSON null stays NULL.
     """
     fixed = {
         "entitylogicalname": F.col("entitylogicalname"),
@@ -343,14 +359,14 @@ def cell_expr(column: str, sources: dict, run: RunContext, null_token: str | Non
     }
     if column in fixed:
         return fixed[column].cast("string")
-    if column in sources:
-        kind, name = sources[column]
-        src = M.payload_map() if kind == "key" else F.col("extras")
+    cell = F.lit("")
+    for kind, name in reversed(sources.get(column, [])):
+        src = M.payload_map() if kind == "key" else F.col("extra_fields")
         value = F.try_element_at(src, F.lit(name))
         if null_token is not None:
             value = F.coalesce(value, F.lit(null_token))
-        return F.when(F.map_contains_key(src, F.lit(name)), value).otherwise(F.lit(""))
-    return F.lit("")
+        cell = F.when(F.map_contains_key(src, F.lit(name)), value).otherwise(cell)
+    return cell
 
 
 def align_rows(rows: DataFrame, columns: list[str], sources: dict, run: RunContext,
@@ -427,11 +443,6 @@ def publish_schemas(store: TableStore, tables: dict[str, list[str]], created: se
     return versions
 
 
-def publish_schema(store: TableStore, table: str, columns: list[str]) -> int:
-    """Publish a new schema document version for one table."""
-    return publish_schemas(store, {table: columns})[table]
-
-
 def read_schema(store: TableStore, table: str) -> str | None:
     """The schema document the table points at, or None."""
     version = store.property(table, SCHEMA_VERSION_PROPERTY)

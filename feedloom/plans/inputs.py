@@ -77,6 +77,10 @@ class Inputs:
         """Run identity for all pending directories as one run, derived from them unless given."""
         return self._run_for(self.pending, run_id, load_ts)
 
+    def chosen_run(self, run_id: str | None = None, load_ts: str | None = None) -> RunContext:
+        """Run identity for the directories that the next run loads."""
+        return self._run_for(self.chosen, run_id, load_ts)
+
     def _run_for(self, dirs: DataFrame, run_id: str | None, load_ts: str | None) -> RunContext:
         rows = dirs.agg(F.collect_list("batch_dir").alias("d"), F.max("date_ts").alias("t")).collect()[0]
         directories = rows["d"] or []

@@ -1,8 +1,8 @@
 """Load jobs over a folder of stored tables: each works on a copy of that state in a fresh store.
 
-The folder's entity tables, side tables and ledger are copied into a new :class:`TableStore` under the
-session's checkpoint folder, the job runs against it, and the returned DataFrame reads back what the
-job wrote. Production runs use :class:`feedloom.plans.ingest.Loader` on their own store directly.
+Each job gets a new :class:`TableStore` under the session's checkpoint folder, with the ledger and empty
+tables of the folder's columns; stored rows are only read where they lie. The returned DataFrame reads back
+what the job wrote. Production runs use :class:`feedloom.plans.ingest.Loader` on their own store directly.
 """
 
 from __future__ import annotations
@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 from feedloom.config import (
     BAD_DISPOSITIONS,
     BAD_ENVELOPE,
+    BAD_PAYLOAD,
     BAD_RECORDS,
+    BAD_RECORDS_COLUMNS,
     DUPLICATE_DISPOSITIONS,
     DUPLICATE_RECORDS,
-    HASH_COLUMNS,
-    LEADING_COLUMNS,
     LEDGER,
     LOADED,
     NO_ENTITY,
+    IngestConfig,
     RunContext,
 )
 from feedloom.operators import messages as M
+from feedloom.operators import quality as Q
 from feedloom.operators import schema as S
 from feedloom.plans import audit
 from feedloom.plans.backlog import loaded_pending
-from feedloom.plans.ingest import Loader, StopRun, cell_expr, read_schema
+from feedloom.plans.ingest import Loader, StopRun, _stage, cell_expr, column_sources, read_schema
 from feedloom.plans.inputs import Inputs
 from feedloom.sources import landing
 from feedloom.sources.tables import TableStore, scratch_location
@@ -37,12 +39,15 @@ from feedloom.sources.tables import TableStore, scratch_location
 POS = list(M.POSITION)
 
 
-def _seeded(spark: SparkSession, folder: str, purpose: str, seed: bool = True) -> tuple[Inputs, TableStore, Loader]:
-    inp = Inputs(spark, folder)
-    store = TableStore(spark, scratch_location(spark, purpose))
+def _seeded(spark: SparkSession, folder: str, purpose: str, seed: bool = True, rows: bool = False,
+            max_batches: int = IngestConfig.max_batches, location: str | None = None) -> tuple[Inputs, TableStore, Loader]:
+    """Inputs, store and loader of a job; with rows, the stored rows are copied too."""
+    inp = Inputs(spark, folder, IngestConfig(max_batches=max_batches))
+    store = TableStore(spark, location or scratch_location(spark, purpose))
     if seed:
-        store.copy_from(inp.stored, list(inp.entity_tables) + [BAD_RECORDS, DUPLICATE_RECORDS, LEDGER])
-    return inp, store, Loader(spark, store, inp.files, inp.lines, inp.config)
+        store.copy_from(inp.stored, [LEDGER])
+        store.copy_from(inp.stored, [*inp.entity_tables, BAD_RECORDS, DUPLICATE_RECORDS], rows)
+    return inp, store, Loader(spark, store, inp.files, inp.lines, inp.config, None if rows else inp.stored)
 
 
 def _backlog_run(inp: Inputs, loader: Loader, run_id=None, load_ts=None):
@@ -53,17 +58,11 @@ def _backlog_run(inp: Inputs, loader: Loader, run_id=None, load_ts=None):
     return loader.load(loader.messages_of(dir_df), run, dirs)
 
 
-def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
+def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None,
+               max_batches: int = IngestConfig.max_batches) -> DataFrame:
     """One incremental run over the oldest pending directories; returns the load report."""
-    inp, store, loader = _seeded(spark, folder, "ingest_run")
-    run = None
-    if run_id is not None or load_ts is not None:
-        chosen = loader.choose()
-        run = RunContext(run_id or RunContext.for_directories([r["batch_dir"] for r in chosen]).run_id,
-                         load_ts or inp._run_for(inp.chosen, None, None).load_ts)
-    else:
-        run = inp._run_for(inp.chosen, None, None)
-    result = loader.ingest_run(run)
+    inp, store, loader = _seeded(spark, folder, "ingest_run", max_batches=max_batches)
+    result = loader.ingest_run(inp.chosen_run(run_id, load_ts))
     if result is None:
         return small_frame(spark, [], "entitylogicalname string, count bigint, count_loaded bigint, difference bigint")
     return result.report
@@ -72,7 +71,7 @@ def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None, load
 def reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciliation of one incremental run, from the counts read back after its writes."""
     inp, store, loader = _seeded(spark, folder, "reconcile")
-    result = loader.ingest_run(inp._run_for(inp.chosen, None, None))
+    result = loader.ingest_run(inp.chosen_run())
     if result is None:
         return small_frame(spark, [], "run_id string, n_read bigint, n_loaded bigint, n_bad bigint, n_duplicate bigint, ok boolean")
     counts = result.loaded_counts
@@ -84,10 +83,10 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
                                  "run_id string, n_read bigint, n_loaded bigint, n_bad bigint, n_duplicate bigint, ok boolean")
 
 
-def commit_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def commit_ledger(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
     """Ledger rows one reconciled incremental run appended."""
     inp, store, loader = _seeded(spark, folder, "commit_ledger")
-    result = loader.ingest_run(inp._run_for(inp.chosen, None, None))
+    result = loader.ingest_run(inp.chosen_run(run_id, load_ts))
     ledger = store.read(LEDGER)
     if result is None:
         return ledger.limit(0)
@@ -109,9 +108,10 @@ def _per_dir_counts(result) -> dict:
     return out
 
 
-def drain_backlog(spark: SparkSession, folder: str, run_prefix: str = "drain", load_ts: str | None = None) -> DataFrame:
+def drain_backlog(spark: SparkSession, folder: str, run_prefix: str = "drain", load_ts: str | None = None,
+                  max_batches: int = IngestConfig.max_batches) -> DataFrame:
     """Incremental runs back to back until nothing is pending; what each directory contributed."""
-    inp, store, loader = _seeded(spark, folder, "drain_backlog")
+    inp, store, loader = _seeded(spark, folder, "drain_backlog", max_batches=max_batches)
     rows = []
     run_no = 0
     while True:
@@ -120,7 +120,7 @@ def drain_backlog(spark: SparkSession, folder: str, run_prefix: str = "drain", l
             break
         run_no += 1
         dirs = [r["batch_dir"] for r in chosen]
-        ts = load_ts or inp._run_for(inp.chosen, None, None).load_ts
+        ts = load_ts or inp.chosen_run().load_ts
         run = RunContext.for_directories(dirs, ts, salt=run_prefix)
         result = loader.ingest_run(run)
         counts = _per_dir_counts(result) if result.staged is not None else {}
@@ -131,10 +131,11 @@ def drain_backlog(spark: SparkSession, folder: str, run_prefix: str = "drain", l
         rows, "batch_dir string, run_no int, n_messages bigint, n_loaded bigint, n_bad bigint, n_duplicate bigint")
 
 
-def resume_after_stop(spark: SparkSession, folder: str, stop_after: int = 2) -> DataFrame:
+def resume_after_stop(spark: SparkSession, folder: str, stop_after: int = 2, run_id: str | None = None, load_ts: str | None = None,
+                      max_batches: int = IngestConfig.max_batches) -> DataFrame:
     """A run stopped after ``stop_after`` table writes, then retried with the same run id."""
-    inp, store, loader = _seeded(spark, folder, "resume_after_stop")
-    run = inp._run_for(inp.chosen, None, None)
+    inp, store, loader = _seeded(spark, folder, "resume_after_stop", max_batches=max_batches)
+    run = inp.chosen_run(run_id, load_ts)
     try:
         loader.ingest_run(run, stop_after=stop_after)
     except StopRun:
@@ -145,8 +146,8 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_after: int = 2) ->
     for n in names:
         df = store.read(n).where(F.col("process__id") == F.lit(run.run_id))
         keep = [c for c in df.columns if c != "load_ts"]
-        parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).crossJoin(
-            df.select(*keep).distinct().agg(F.count(F.lit(1)).alias("n_distinct"))).select(
+        copies = df.groupBy(*keep).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(copies.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")).select(
             F.lit(n).alias("table_name"), "n_rows", "n_distinct"))
     return audit._union(parts, "table_name string, n_rows bigint, n_distinct bigint", spark)
 
@@ -161,7 +162,7 @@ def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     loaded = result.staged.where(F.col("disposition") == LOADED)
     keys = loaded.select("table_name", F.explode(F.col("payload")["key"]).alias("k")).distinct().groupBy("table_name").agg(
         F.count(F.lit(1)).cast("int").alias("n_key_columns"))
-    extras = loaded.select("table_name", F.explode(F.map_keys("extras")).alias("f")).distinct().groupBy("table_name").agg(
+    extras = loaded.select("table_name", F.explode(F.map_keys("extra_fields")).alias("f")).distinct().groupBy("table_name").agg(
         F.count(F.lit(1)).cast("int").alias("n_extra_columns"))
     n = loaded.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
     return n.join(keys, "table_name", "left").join(extras, "table_name", "left").select(
@@ -169,14 +170,15 @@ def full_reload(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_extra_columns", F.lit(0)).alias("n_extra_columns"))
 
 
-def load_late_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_late_files(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
     """Files that landed in loaded directories after their load, loaded as one extra run."""
     inp, store, loader = _seeded(spark, folder, "load_late_files")
     late = audit.late_files(inp)
     paths = sorted(r["file_path"] for r in late.select("file_path").collect())
     if not paths:
         return small_frame(spark, [], "table_name string, disposition string, n_messages bigint")
-    run = RunContext.for_directories(paths, inp._run_for(inp.chosen, None, None).load_ts, salt="late")
+    run = RunContext.for_directories(paths, load_ts or inp.chosen_run().load_ts, salt="late")
+    run = RunContext(run_id or run.run_id, run.load_ts)
     msgs = M.spread_by_position(landing.split_messages(landing.lines_of_files(inp.lines, late), inp.config.record_marker))
     result = loader.load(msgs, run, None)
     bad = F.col("disposition").isin(BAD_ENVELOPE, NO_ENTITY)
@@ -184,11 +186,11 @@ def load_late_files(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_messages"))
 
 
-def create_entity_table(spark: SparkSession, folder: str) -> DataFrame:
+def create_entity_table(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
     """Tables the backlog run creates: their columns in order and row counts."""
     inp, store, loader = _seeded(spark, folder, "create_entity_table")
     before = set(store.tables())
-    result = _backlog_run(inp, loader)
+    result = _backlog_run(inp, loader, run_id, load_ts)
     created = [t for t in result.written if t not in before and t not in (BAD_RECORDS, DUPLICATE_RECORDS)]
     cols = [(t, i + 1, c) for t in created for i, c in enumerate(store.columns(t))]
     layout = small_frame(spark, cols, "table_name string, position int, column_name string")
@@ -197,11 +199,11 @@ def create_entity_table(spark: SparkSession, folder: str) -> DataFrame:
     return layout.join(counts, "table_name")
 
 
-def append_evolving(spark: SparkSession, folder: str) -> DataFrame:
+def append_evolving(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
     """Stored tables the backlog run widened and appended to: rows before and after, old rows blank."""
-    inp, store, loader = _seeded(spark, folder, "append_evolving")
+    inp, store, loader = _seeded(spark, folder, "append_evolving", rows=True)
     existing = {t: store.columns(t) for t in inp.entity_tables if store.exists(t)}
-    result = _backlog_run(inp, loader)
+    result = _backlog_run(inp, loader, run_id, load_ts)
     parts = []
     for t, before in existing.items():
         after = store.columns(t)
@@ -230,16 +232,34 @@ def publish_avro_schemas(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, rows, "table_name string, n_fields int, avsc string")
 
 
-def write_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def write_quarantine(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
     """Side-table rows the backlog run appended, per table and reason."""
     inp, store, loader = _seeded(spark, folder, "write_quarantine")
-    result = _backlog_run(inp, loader)
+    result = _backlog_run(inp, loader, run_id, load_ts)
     parts = [store.read(t).where(F.col("process__id") == F.lit(result.run.run_id)).groupBy("reason").agg(
         F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table_name"), "reason", "n_rows")
         for t in (BAD_RECORDS, DUPLICATE_RECORDS) if store.exists(t)]
     return audit._union(parts, "table_name string, reason string, n_rows bigint", spark)
 
 
+def quarantine_envelopes(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
+    """Append pending messages whose envelope is not valid JSON to bad_records, verbatim; returns the rows read back."""
+    inp, store, loader = _seeded(spark, folder, "quarantine_envelopes")
+    run = inp.pending_run(run_id, load_ts)
+    loader.append_new_rows(BAD_RECORDS, BAD_RECORDS_COLUMNS, Q.bad_envelope_rows(M.parse_envelopes(inp.messages_pending), run), run)
+    return store.read(BAD_RECORDS).where(F.col("process__id") == run.run_id).select(*BAD_RECORDS_COLUMNS)
+
+
+def quarantine_payloads(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
+    """Append named pending messages whose payload did not parse to bad_records, as snapshots; returns them by position."""
+    inp, store, loader = _seeded(spark, folder, "quarantine_payloads")
+    run = inp.pending_run(run_id, load_ts)
+    bad = inp.parsed_pending.where(F.col("envelope_ok") & F.col("table_name").isNotNull() & ~F.col("payload_ok"))
+    rows = _stage(Q.snapshot_rows_for(bad, run, BAD_PAYLOAD).select(*POS, *BAD_RECORDS_COLUMNS), f"{store.location}/_runs/payloads")
+    loader.append_new_rows(BAD_RECORDS, BAD_RECORDS_COLUMNS, rows, run)
+    return rows
+
+
 def align_to_table(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
     """Loaded backlog messages of existing tables in long form: stored columns in order, then added ones."""
     inp = Inputs(spark, folder)
@@ -249,7 +269,7 @@ def align_to_table(spark: SparkSession, folder: str, run_id: str | None = None,
     needed = S.needed_columns(loaded).collect()
     parts = []
     for t in existing:
-        spec = {r["column_name"]: (r["kind"], r["source_name"]) for r in needed if r["storage_table"] == t}
+        spec = column_sources([r for r in needed if r["storage_table"] == t])
         if not spec:
             continue
         columns = S.widened_columns(inp.stored.columns(t), list(spec))

@@ -171,7 +171,7 @@ def hash_mode_audit(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     p = inp.parsed_pending.where(F.col("payload_ok") & F.col("table_name").isNotNull())
     unions = S.discover_keys(p).groupBy("table_name").agg(F.array_sort(F.collect_list("key")).alias("key_union"))
-    m = p.join(Q.broadcast_if_small(unions), "table_name").withColumn(
+    m = p.join(unions, "table_name").withColumn(
         "pos_key", fp.digest(fp.positional_text(M.payload_map(), F.col("key_union"), F.col("entitydata")))
     )
     m = m.select(*POS, "table_name", "sha_key", "pos_key")

@@ -119,14 +119,13 @@ def pending_batches(batches: DataFrame, ledger: DataFrame) -> DataFrame:
 def limit_batches(pending: DataFrame, max_batches: int) -> DataFrame:
     """The oldest ``max_batches`` pending directories, by date then path, ranked 1..n.
 
-    The choice is at most ``max_batches`` rows (a top-k taken with a bounded sort), so ranking them on
-    the driver costs nothing and keeps a single-partition window out of the plan.
+    The choice is at most ``max_batches`` rows, so they are ranked as one sorted array.
     """
-    from feedloom.sources.tables import small_frame
-
-    chosen = pending.orderBy("date_ts", "batch_dir").limit(max_batches).select("batch_dir", "date_ts", "date_").collect()
-    rows = [(r["batch_dir"], r["date_ts"], r["date_"], i) for i, r in enumerate(chosen, start=1)]
-    return small_frame(pending.sparkSession, rows, "batch_dir string, date_ts timestamp_ntz, date_ string, batch_rank int")
+    chosen = pending.orderBy("date_ts", "batch_dir").limit(max_batches)
+    ranked = chosen.agg(F.array_sort(F.collect_list(F.struct("date_ts", "batch_dir", "date_"))).alias("directories"))
+    return ranked.select(F.posexplode("directories").alias("place", "d")).select(
+        "d.batch_dir", "d.date_ts", "d.date_", (F.col("place") + 1).cast("int").alias("batch_rank")
+    )
 
 
 def lines_of_directories(files: DataFrame, lines: DataFrame, directories: DataFrame) -> DataFrame:

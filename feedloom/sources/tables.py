@@ -187,8 +187,8 @@ class TableStore:
                 return r["value"]
         return None
 
-    def copy_from(self, source: ParquetFolder, names: Iterable[str], threads: int = 8) -> None:
-        """Copy tables of a Parquet folder into the store, keeping their column order."""
+    def copy_from(self, source: ParquetFolder, names: Iterable[str], rows: bool = True, threads: int = 8) -> None:
+        """Create tables with the columns of those in a Parquet folder, and copy their rows unless told not to."""
         from concurrent.futures import ThreadPoolExecutor
 
         def copy(name: str) -> None:
@@ -196,7 +196,8 @@ class TableStore:
             if df is None or self.exists(name):
                 return
             self.create(name, df.columns)
-            self.append(name, df.select([F.col(c).cast("string").alias(c) for c in df.columns]))
+            if rows:
+                self.append(name, df.select([F.col(c).cast("string").alias(c) for c in df.columns]))
 
         names = list(dict.fromkeys(names))
         with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names) or 1))) as pool:

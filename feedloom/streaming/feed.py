@@ -3,12 +3,11 @@
 The landing lines arrive as files; a file stream source hands them over in micro-batches and the same
 operators as batch loading run on each one:
 
-* :func:`stream_ingest` loads each micro-batch as a run through ``foreachBatch``, restricted to
-  directories the ledger does not hold, so replays and restarts load nothing twice;
+* :func:`stream_ingest` loads each micro-batch as a run through ``foreachBatch``, leaving out directories
+  that another load committed; a replayed micro-batch adds only what is missing;
 * :func:`quarantine_monitor` keeps running per-file counts of malformed and unnamed messages in the
   streaming state store;
-* :func:`new_column_alerts` emits, once each, payload keys of loadable messages that the stored tables lack
-  and entities without a table.
+* :func:`new_column_alerts` keeps the payload keys that stored tables lack and since when they arrive.
 
 Every query uses ``trigger(availableNow=True)`` in the jobs below, which processes what has landed and
 stops; in production the same queries run with a processing-time trigger. Checkpoints live in the store's
@@ -17,13 +16,16 @@ folder, so a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.config import IngestConfig, RunContext
+from feedloom.config import BAD_PAYLOAD, BAD_RECORDS, DUPLICATE_RECORDS, IngestConfig, RunContext
+from feedloom.functions.names import storage_column
 from feedloom.operators import messages as M
 from feedloom.sources import landing
-from feedloom.sources.tables import TableStore
+from feedloom.sources.tables import ParquetFolder, TableStore, entity_tables
 
 LINE_SCHEMA = "line_id bigint, file_path string, batch_dir string, line_no int, value string"
 
@@ -38,28 +40,30 @@ def landing_line_stream(spark: SparkSession, folder: str, table: str = "landing_
 
 
 def stream_ingest(lines: DataFrame, files: DataFrame, store: TableStore, checkpoint: str,
-                  config: IngestConfig | None = None, load_ts: str | None = None):
+                  config: IngestConfig | None = None, load_ts: str | None = None, earlier: ParquetFolder | None = None):
     """Load every micro-batch of landing lines as one run; returns the finished streaming query.
 
-    Lines of directories the ledger already holds are skipped, and only readable files count, exactly
-    as in batch loading. Each run commits its directories after it reconciles.
+    A directory may be spread over several micro-batches: it is skipped only if the ledger names a load other than this
+    stream. Run ids begin alike for one checkpoint and end with the number of the micro-batch. ``earlier`` holds tables
+    whose rows count as loaded too.
     """
     from feedloom.plans.ingest import Loader
 
     config = config or IngestConfig()
-    readable = landing.readable_files(files).select("file_path")
+    stream_id = str(uuid.uuid5(uuid.NAMESPACE_URL, checkpoint))[:24]
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        loader = Loader(batch.sparkSession, store.in_session(batch.sparkSession), files, batch, config)
-        pending = loader.pending()
-        chosen = landing.lines_of_directories(files, batch, pending).join(readable, "file_path", "left_semi")
-        dirs = sorted({(r["batch_dir"], r["date_"]) for r in chosen.select("batch_dir").distinct()
-                       .join(pending.select("batch_dir", "date_"), "batch_dir").collect()})
-        if not dirs:
+        loader = Loader(batch.sparkSession, store.in_session(batch.sparkSession), files, batch, config, earlier)
+        own = F.coalesce(F.col("process__id").startswith(stream_id), F.lit(False))
+        open_dirs = landing.pending_batches(landing.list_batches(files), loader.ledger().where(~own))
+        chosen = landing.lines_of_directories(files, batch, open_dirs)
+        if chosen.isEmpty():
             return
-        run = RunContext.for_directories([d for d, _ in dirs], load_ts, salt=f"stream-{epoch_id}")
-        messages = M.spread_by_position(landing.split_messages(chosen, config.record_marker))
-        loader.load(messages, run, dirs)
+        new = chosen.select("batch_dir").distinct().join(loader.pending().select("batch_dir", "date_"), "batch_dir")
+        dirs = sorted((r["batch_dir"], r["date_"]) for r in new.collect())
+        run_id = f"{stream_id}{epoch_id:012x}"
+        run = RunContext(run_id, load_ts) if load_ts else RunContext(run_id)
+        loader.load(M.spread_by_position(landing.split_messages(chosen, config.record_marker)), run, dirs)
 
     query = (
         lines.writeStream.foreachBatch(load_batch)
@@ -71,38 +75,50 @@ def stream_ingest(lines: DataFrame, files: DataFrame, store: TableStore, checkpo
     return query
 
 
+def stored_outcomes(store: TableStore) -> DataFrame:
+    """Rows of a store per table_name and outcome: loaded, duplicate or the reason why they are malformed."""
+    name = F.lower("entitylogicalname").alias("table_name")
+    parts = [store.read(t).select(name, F.lit("loaded").alias("outcome")) for t in entity_tables(store)]
+    if store.exists(DUPLICATE_RECORDS):
+        parts.append(store.read(DUPLICATE_RECORDS).select(name, F.lit("duplicate").alias("outcome")))
+    if store.exists(BAD_RECORDS):
+        named = F.when(F.col("reason") == BAD_PAYLOAD, F.lower(F.get_json_object("entitystring", "$.entitylogicalname")))
+        parts.append(store.read(BAD_RECORDS).select(named.alias("table_name"), F.col("reason").alias("outcome")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
 def quarantine_monitor(lines: DataFrame, files: DataFrame, config: IngestConfig | None = None) -> DataFrame:
-    """Streaming per-file counts of messages, malformed envelopes and unnamed messages."""
+    """Streaming counts of malformed envelopes, unnamed messages and malformed payloads, for files that hold any."""
     config = config or IngestConfig()
     readable = landing.readable_files(files).select("file_path")
     msgs = landing.split_messages(lines.join(readable, "file_path", "left_semi"), config.record_marker)
-    env = M.routed(M.parse_envelopes(msgs))
-    return env.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(~F.col("envelope_ok")).alias("n_bad_envelope"),
-        F.count_if(F.col("envelope_ok") & F.col("table_name").isNull()).alias("n_no_entity"),
+    parsed = M.parse_messages(msgs, config)
+    envelope, named, payload = F.col("envelope_ok"), F.col("table_name").isNotNull(), F.col("payload_ok")
+    return parsed.where(~envelope | ~named | ~payload).groupBy("file_path", "batch_dir").agg(
+        F.count_if(~envelope).alias("n_bad_envelope"),
+        F.count_if(envelope & ~named).alias("n_no_entity"),
+        F.count_if(envelope & ~payload).alias("n_bad_payload"),
     )
 
 
-def new_column_alerts(lines: DataFrame, files: DataFrame, stored_columns: DataFrame,
+def new_column_alerts(lines: DataFrame, files: DataFrame, batches: DataFrame, stored_columns: DataFrame,
                       config: IngestConfig | None = None) -> DataFrame:
-    """Streaming alerts, each emitted once: (table_name, column_name, alert) with alert ``new_column``
-    for a payload key or extra field a stored table lacks, ``new_table`` for a table that does not exist.
+    """Streaming (table_name, column_name, status, first_batch_ts) of columns that payload keys need and tables lack.
 
-    ``stored_columns`` is a static (storage_table, column_name) frame of the existing tables.
+    status is ``new_table`` if the whole table is absent, else ``added``. ``batches`` holds batch_dir and date_ts of the
+    directories to watch, ``stored_columns`` (storage_table, column_name) of the existing tables; both are static.
     """
-    from feedloom.operators import schema as S
-
     config = config or IngestConfig()
-    readable = landing.readable_files(files).select("file_path")
-    msgs = landing.split_messages(lines.join(readable, "file_path", "left_semi"), config.record_marker)
-    p = M.parse_messages(msgs, config).where(F.col("payload_ok") & F.col("table_name").isNotNull())
-    needed = S.needed_columns_stream(p)
+    watched = landing.readable_files(files).join(batches, "batch_dir", "left_semi").select("file_path")
+    msgs = landing.split_messages(lines.join(watched, "file_path", "left_semi"), config.record_marker)
+    parsed = M.parse_messages(msgs, config).where(F.col("payload_ok") & F.col("table_name").isNotNull())
+    keys = parsed.select("batch_dir", "storage_table", "table_name", F.explode(F.col("payload")["key"]).alias("key"))
+    needed = keys.withColumn("column_name", storage_column(F.col("key"))).join(batches.select("batch_dir", "date_ts"), "batch_dir")
     tables = stored_columns.select("storage_table").distinct().withColumn("has_table", F.lit(True))
     have = stored_columns.select("storage_table", "column_name").withColumn("has_column", F.lit(True))
-    flagged = needed.join(tables, "storage_table", "left").join(have, ["storage_table", "column_name"], "left")
-    alerts = flagged.where(F.col("has_column").isNull()).select(
-        "table_name", "column_name",
-        F.when(F.col("has_table").isNull(), F.lit("new_table")).otherwise(F.lit("new_column")).alias("alert"),
-    )
-    return alerts.dropDuplicates(["table_name", "column_name"])
+    lacking = needed.join(tables, "storage_table", "left").join(have, ["storage_table", "column_name"], "left").where("has_column is null")
+    status = F.when(F.col("has_table").isNull(), "new_table").otherwise("added").alias("status")
+    return lacking.groupBy("table_name", "column_name", status).agg(F.min("date_ts").alias("first_batch_ts"))

@@ -84,7 +84,7 @@ def test_storage_names(spark):
     assert got["eventtype"][0].startswith("x_eventtype_") and got["sha_key"][0].startswith("x_sha_key_")
     assert got["env__x"][0].startswith("x_env__x_")
     assert got["bad_records"][1].startswith("x_bad_records_") and got["eventtype"][1] == "eventtype"
-    assert got["eventtype"][2] == "env__eventtype"
+    assert got["_ownerid_value"][2] == "env___ownerid_value" and got["eventtype"][2] == got["eventtype"][0]
     assert safe_name_py("@odata.etag") == "x__odata_etag_d1c57aca"
     assert {r[0] for r in df.select(storage_column(F.col("k"))).collect()} == {
         safe_name_py(r[0], ("entitydata", "entitylogicalname", "eventtype", "load_ts", "message__id", "messageid", "process__id", "sha_key", "sha_key2"), "env__")

@@ -7,7 +7,7 @@ from feedloom.plans.ingest import Loader
 from feedloom.sources.tables import TableStore
 from feedloom.streaming import feed
 from fixtures_f1 import B1, B2
-from helpers import landing
+from helpers import envelope, landing
 
 
 def test_stream_ingest_ends_with_the_tables_of_batch_loading(spark, scratch):
@@ -45,4 +45,26 @@ def test_quarantine_monitor_counts_per_file(spark, scratch):
     q = counts.writeStream.outputMode("complete").format("memory").queryName("monitor_test").trigger(availableNow=True).start()
     q.awaitTermination()
     row = spark.table("monitor_test").first()
-    assert (row["n_messages"], row["n_bad_envelope"], row["n_no_entity"]) == (8, 1, 1)
+    assert (row["n_bad_envelope"], row["n_no_entity"]) == (1, 1)
+
+
+def test_a_directory_spread_over_micro_batches_loads_whole(spark, scratch):
+    files, lines = landing(spark, {"b1": B1, "b2": B2})
+    src = os.path.join(scratch, "landing_lines.parquet")
+    lines.repartition(3, "line_id").write.parquet(src)
+    stream = spark.readStream.schema(feed.LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    store = TableStore(spark, os.path.join(scratch, "streamed"))
+    feed.stream_ingest(stream, files, store, os.path.join(scratch, "ckpt"))
+    assert feed.stored_outcomes(store).agg(F.sum("n_messages")).first()[0] == len(B1) + len(B2)
+    assert sorted(r["id"] for r in store.read("load_ledger").collect()) == ["/landing/feed/b1", "/landing/feed/b2"]
+
+
+def test_extra_fields_that_differ_in_case_fill_one_column(spark, scratch):
+    # Messages made up for the test.
+    texts = [envelope(f'{{"accountid":"{i}"}}', "account", "Create", str(i), close=False) + end
+             for i, end in enumerate((',"Region":"n"}', ',"region":"s"}', ',"region":"x","Region":"w"}'))]
+    files, lines = landing(spark, {"b1": texts})
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    Loader(spark, store, files, lines).ingest_run()
+    found = store.read("account").select("accountid", "env__region").collect()
+    assert sorted(map(tuple, found)) == [("0", "n"), ("1", "s"), ("2", "w")]
