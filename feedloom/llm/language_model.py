@@ -1,239 +1,207 @@
-"""Score texts with a probabilistic suffix tree over the characters of their words.
+"""Score texts with a probabilistic suffix tree over their characters.
 
-The tree holds contexts of one to MAX_DEPTH characters. A context is looked at only if it is common enough in the
-collection, and is kept only if what follows it differs from what follows its shorter form. The next character's
-distribution after a context is smoothed with that of the shorter one, and a word is spelt from the longest kept context
-at each of its characters, the space that ends it included. How often whole words occur is smoothed with that in turn, so
-common words are as likely as they are seen, and new ones as their spelling suggests.
+A text is read as its words in lower case with one space between them, and an end. The tree holds contexts of up to
+MAX_DEPTH characters (bytes), which run on across word ends and begin at the text's start. A context is kept if it is
+seen often enough to count and what follows it differs from what follows its shorter form; the next character's
+distribution after it is smoothed with that of the shorter one. So each character's chance is that of the longest kept
+context before it.
 
 Counts come from all texts learnt from. A task cuts its texts into slices of some megabytes and lists each slice's
-distinct words once; the slices get the words' counts and chances back by a join. So what is shuffled is far less than
-all words, and no table of words has to fit into one task.
+distinct words and windows (a context with the character after it) once. Both are counted in tables dealt over the
+cluster, as are the contexts, and the slices get counts and chances back by a join. So the tree grows with the texts and
+never has to fit into one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from feedloom.llm.graphs import stored
-from feedloom.llm.words import hash_words, mix, powers, sliced, text_bytes
+from feedloom.llm.words import SPACES, Words, hash_words, sliced
 
-SLICE_TEXT = 1 << 24
+SLICE_TEXT = 1 << 25
+#: A window of so many bytes and the one after them fits into a 64-bit number that is not negative.
 MAX_DEPTH = 6
-#: A context needs this share of all characters, so a level of the tree has at most 1 / MIN_SHARE contexts.
-MIN_SHARE = 2e-5
+#: How often a context must be seen, in collections of every size.
+MIN_COUNT = 16
 #: What a context must save over its shorter form on all characters after it, in nats.
 MIN_GAIN = 12.0
 #: Weight of the shorter context's distribution, as a number of characters seen.
 PRIOR = 4.0
 UNSEEN = 0.1
 
+#: Stands before and after each text; no UTF-8 text holds this byte.
+EDGE = 255
 SPACE = 32
-FACTORS = powers(0xA0761D6478BD642F, MAX_DEPTH + 2)
-BYTE_VALUES = mix(np.arange(1, 257).astype(np.uint64))
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
-def spelt(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of ' word ' for all words one after the other, where each word begins, and how many bytes lie behind each.
+def text_windows(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each character of each text and its end, the MAX_DEPTH bytes before it and itself as one number.
 
-    The space before a word is only part of contexts and never predicted.
+    Those of text i are windows[bounds[i]:bounds[i + 1]]; every text has at least the one of its end.
     """
-    data, bounds = text_bytes(words)
-    sizes = np.diff(bounds)
-    starts = bounds[:-1] + 2 * np.arange(len(sizes))
-    chars = np.full(len(data) + 2 * len(sizes), SPACE, np.int64)
-    chars[np.arange(len(data)) + 2 * np.repeat(np.arange(len(sizes)), sizes) + 1] = data
-    return chars, starts, np.arange(len(chars)) - np.repeat(starts, sizes + 2)
-
-
-def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of wanted are among the ascending keys, and their values, else 0."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    found = keys[at] == wanted
-    return found, np.where(found, values[at], 0.0)
-
-
-def pair_keys(contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
-    return mix(contexts * np.uint64(0xD6E8FEB86659FD93) + following.astype(np.uint64) + np.uint64(1))
-
-
-@dataclass
-class SuffixTree:
-    """For each depth, hashes of the common contexts with the characters seen after each, and the same for pairs of
-    context and next character. A context that is common but not kept has a total of 0 and no pairs."""
-
-    contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    pairs: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def read(self, chars: np.ndarray, behind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The chance of each character, and the places with a longer context still to be counted, with its hash."""
-        out = np.ones(len(chars))
-        at = np.flatnonzero(behind)
-        out[at] = 1 / 256
-        hashes = np.zeros(len(at), np.uint64)
-        for depth, (contexts, pairs) in enumerate(zip(self.contexts, self.pairs, strict=True)):
-            common, total = lookup(*contexts, hashes)
-            at, hashes, total = at[common], hashes[common], total[common]
-            _, seen = lookup(*pairs, pair_keys(hashes, chars[at]))
-            out[at] = (seen + PRIOR * out[at]) / (total + PRIOR)
-            far = behind[at] > depth
-            at, hashes = at[far], hashes[far]
-            hashes = hashes + BYTE_VALUES[chars[at - depth - 1]] * FACTORS[depth + 1]
-        return out, at, hashes
-
-    def log10_of(self, words: pa.Array) -> np.ndarray:
-        """log10 of the probability of each word together with the space that ends it."""
-        if not len(words):
-            return np.zeros(0)
-        chars, starts, behind = spelt(words)
-        return np.add.reduceat(np.log10(self.read(chars, behind)[0]), starts)
-
-
-def grow_tree(words: DataFrame) -> SuffixTree:
-    """Count the tree level by level over words (word, n), each level only below the common contexts of the last."""
-    context = words.sparkSession.sparkContext
-    tree, least = SuffixTree(), 0.0
-    for depth in range(MAX_DEPTH + 1):
-        shared = context.broadcast(tree)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches, "word", 1 << 21):
-                chars, _, behind = spelt(batch.column("word"))
-                chance, at, hashes = shared.value.read(chars, behind)
-                weights = np.repeat(batch.column("n").to_numpy(), np.diff(text_bytes(batch.column("word"))[1]) + 2)
-                keys, first, place = np.unique(pair_keys(hashes, chars[at]), return_index=True, return_inverse=True)
-                sums = np.bincount(place, weights[at], len(keys)).astype(np.int64)
-                columns = [hashes[first].view(np.int64), keys.view(np.int64), sums, chance[at][first]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "pair", "n", "chance"])
-
-        pairs = words.mapInArrow(count, "context long, pair long, n long, chance double")
-        pairs = pairs.groupBy("context", "pair").agg(F.sum("n").alias("n"), F.max("chance").alias("chance"))
-        level = pairs.groupBy("context").agg(
-            F.sum("n").alias("total"),
-            (F.sum(F.col("n") * F.log(F.col("n") / F.col("chance"))) - F.sum("n") * F.log(F.sum("n"))).alias("gain"),
-            F.collect_list(F.struct("pair", "n")).alias("pairs"),  # a context has at most 256 next characters
-        )
-        level = level.where(F.col("total") >= least).withColumn("kept", (F.col("gain") >= MIN_GAIN) | F.lit(depth == 0))
-        found = level.select(
-            "context", F.when(F.col("kept"), F.col("total")).otherwise(0).alias("total"), F.when(F.col("kept"), F.col("pairs")).alias("pairs")
-        ).toArrow()
-        shared.unpersist()
-        if not len(found):
-            break
-        listed = pa.concat_arrays([c.flatten() for c in found["pairs"].chunks])
-        tree.contexts.append(ascending(found["context"], found["total"]))
-        tree.pairs.append(ascending(listed.field("pair"), listed.field("n")))
-        least = least or MIN_SHARE * float(tree.contexts[0][1].sum())
-    return tree
-
-
-def ascending(keys: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes = keys.to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], values.to_numpy()[order].astype(float)
-
-
-def list_words(docs: DataFrame, id_col: str, text_col: str, learn: Column) -> DataFrame:
-    """Two kinds of rows for each slice of texts: one per text with its words as places in the slice's list, and one
-    per distinct word with its place and its number in the texts learnt from."""
+    first = np.zeros(len(words.starts) + 1, bool)
+    first[words.bounds[:-1]] = True
+    gaps = words.starts[~first[:-1]] - 1
+    used = ~SPACES[words.data]
+    used[gaps] = True
+    chars = LOWER[words.data]
+    chars[gaps] = SPACE
+    chars = chars[used]
+    sizes = np.zeros(len(texts), np.int64)
+    filled = np.flatnonzero(words.counts())
+    sizes[filled] = np.add.reduceat(words.ends - words.starts + 1, words.bounds[filled]) - 1 if len(filled) else 0
+
+    lines = np.full(len(chars) + (MAX_DEPTH + 1) * len(texts), EDGE, np.uint8)
+    before = np.arange(len(texts))
+    lines[np.arange(len(chars)) + np.repeat((MAX_DEPTH + 1) * before + MAX_DEPTH, sizes)] = chars
+    bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
+    at = np.arange(bounds[-1]) + np.repeat(MAX_DEPTH * before, sizes + 1)
+    windows = np.zeros(len(at), np.int64)
+    for k in range(MAX_DEPTH + 1):
+        windows <<= 8
+        windows |= lines[at]
+        at += 1
+    return windows, bounds
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order and the sum of n for each."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[starts], np.add.reduceat(n, starts) if len(starts) else n
+
+
+def counted(keys: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order and how often each is among the learnt ones."""
+    seen, n = np.unique(keys[learnt], return_counts=True)
+    other = np.unique(keys[~learnt])
+    return summed(np.concatenate([seen, other]), np.concatenate([n, np.zeros(len(other), n.dtype)]))
+
+
+def list_slices(docs: DataFrame, id_col: str, text_col: str, learn: Column) -> DataFrame:
+    """Two kinds of rows for each slice of texts: one per text, and one per distinct word (by its hash) and window with
+    its number in the texts learnt from."""
     key = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(sliced(batches, "text", SLICE_TEXT)):
+        number, held, size = 0, [], 0
+        for batch in sliced(batches, "text", SLICE_TEXT >> 3):
             words = hash_words(batch.column("text"))
-            hashes, first, place, n = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
-            order = np.argsort(-n, kind="stable")  # common words get small numbers, which compress well
-            rank = np.empty(len(order), np.int32)
-            rank[order] = np.arange(len(order))
-            tokens = rank[place]
-            learnt = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), words.counts())
-            n = np.bincount(tokens[learnt], minlength=len(order))
-            starts, ends = words.starts[first[order]], words.ends[first[order]]
-            texts = pa.array([bytes(words.data[a:b]).lower() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
-            bounds = pa.array(words.bounds.astype(np.int32) * 4)
-            coded = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, bounds.buffers()[1], pa.py_buffer(tokens)])
-            yield rows(part + number, batch.num_rows, id=batch.column("id"), learn=batch.column("learn"), tokens=coded)
-            listed = dict(place=pa.array(np.arange(len(order), dtype=np.int32)), hash=pa.array(hashes[order].view(np.int64)), word=texts.cast(pa.string()), n=pa.array(n))
-            yield rows(part + number, len(order), **listed)
+            windows, bounds = text_windows(batch.column("text"), words)
+            learnt = batch.column("learn").to_numpy(zero_copy_only=False)
+            held.append((counted(words.hashes.view(np.int64), np.repeat(learnt, words.counts())), counted(windows, np.repeat(learnt, np.diff(bounds)))))
+            yield rows(part + number, batch.num_rows, id=batch.column("id"), learn=batch.column("learn"), text=batch.column("text"))
+            size += len(words.data)
+            if size >= SLICE_TEXT:
+                yield from entries(part + number, held)
+                number, held, size = number + 1, [], 0
+        if held:
+            yield from entries(part + number, held)
+
+    def entries(number: int, held: list) -> Iterator[pa.RecordBatch]:
+        for is_word, lists in zip((True, False), zip(*held, strict=True), strict=True):
+            keys, n = summed(*[np.concatenate(c) for c in zip(*lists, strict=True)])
+            yield rows(number, len(keys), is_word=pa.array(np.full(len(keys), is_word)), key=pa.array(keys), n=pa.array(n.astype(np.int64)))
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     types = {f.name: f.dataType for f in source.schema}
-    schema = {"id": to_arrow_type(types["id"]), "learn": pa.bool_(), "tokens": pa.binary(), "place": pa.int32(), "hash": pa.int64(), "word": pa.string(), "n": pa.int64()}
+    schema = {"id": to_arrow_type(types["id"]), "learn": pa.bool_(), "text": pa.string(), "is_word": pa.bool_(), "key": pa.int64(), "n": pa.int64()}
 
     def rows(number: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
         arrays = [pa.array(np.full(size, number))] + [columns.get(c, pa.nulls(size, t)) for c, t in schema.items()]
         return pa.RecordBatch.from_arrays(arrays, ["slice", *schema])
 
-    return source.mapInArrow(cut, f"slice long, id {key}, learn boolean, tokens binary, place int, hash long, word string, n long")
+    return source.mapInArrow(cut, f"slice long, id {key}, learn boolean, text string, is_word boolean, key long, n long")
+
+
+def window_chances(windows: DataFrame) -> DataFrame:
+    """For distinct windows (key, n), the ``chance`` of the last character after the longest kept context before it.
+
+    Goes from the empty context to the longest ones. A context has at most 256 next characters, so no group is large.
+    """
+    chances = None
+    for depth in range(MAX_DEPTH + 1):
+        ending = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+        level = windows.groupBy(ending.alias("key")).agg(F.sum("n").alias("n"))
+        if chances is None:
+            level = level.withColumn("chance", F.lit(1 / 256))
+        else:
+            shorter = F.col("key").bitwiseAND(F.lit((1 << 8 * depth) - 1))
+            level = level.withColumn("shorter", shorter).join(chances.withColumnRenamed("key", "shorter"), "shorter")
+        same = Window.partitionBy("context")
+        level = level.withColumn("context", F.shiftright("key", 8)).withColumn("total", F.sum("n").over(same))
+        saved = F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("total") / F.col("chance")))
+        kept = (F.col("total") >= MIN_COUNT) & (F.sum(saved).over(same) >= MIN_GAIN) | F.lit(depth == 0)
+        smoothed = (F.col("n") + PRIOR * F.col("chance")) / (F.col("total") + PRIOR)
+        chances = level.select("key", F.when(kept, smoothed).otherwise(F.col("chance")).alias("chance"))
+    return chances
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of docs: its id, ``score`` (log10 of the text's probability) and figures of a plain word count.
 
-    learn says which rows the model learns from; where it is null, a row is only scored. A text is a sequence of words and
-    one end, which counts as a token: n_tokens, n_known (tokens seen in texts learnt from), train_tokens (all of
-    those), base_score (log10 of the probability by word counts alone, each raised by 0.1). A null or empty text is
-    only an end. Repeated rows each count and each give a row; other columns are ignored.
+    learn says which rows the model learns from; where it is null, a row is only scored. For the word count, a text is a
+    sequence of words and one end, which counts as a token: n_tokens, n_known (tokens seen in texts learnt from),
+    train_tokens (all of those), base_score (log10 of the probability by word counts alone, each raised by 0.1). A null
+    or empty text is only an end. Repeated rows each count and each give a row; other columns are ignored.
     """
     key = docs.schema[id_col].dataType.simpleString()
-    listed = stored(list_words(docs, id_col, text_col, learn))
-    vocabulary = listed.where("word is not null")
-    # Slices list a word once, so summing before the shuffle would save little; as many tasks as usual share the spelling.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = stored(vocabulary.repartition(parts, "hash").groupBy("hash").agg(F.sum("n").alias("n"), F.min("word").alias("word")))
+    listed = stored(list_slices(docs, id_col, text_col, learn))
+    in_slices = {is_word: listed.where(F.col("is_word") == is_word) for is_word in (True, False)}
+    words, windows = (stored(in_slices[is_word].groupBy("key").agg(F.sum("n").alias("n"))) for is_word in (True, False))
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    n_texts = listed.where("word is null and learn").count()
+    n_texts = listed.where("is_word is null and learn").count()
     total, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    tree = docs.sparkSession.sparkContext.broadcast(grow_tree(words.where("n > 0").select("word", "n")))
-
-    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "word", 1 << 21):
-            found = pa.array(tree.value.log10_of(batch.column("word")))
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("n"), found], ["hash", "n", "chance"])
-
-    ending = (n_texts + UNSEEN) / (total + 2 * UNSEEN)
 
     def base(n: np.ndarray) -> np.ndarray:
         return np.log10((n + UNSEEN) / (total + UNSEEN * (distinct + 1)))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["place"].to_numpy())
-        n, spelling = known["n"].to_numpy()[order], known["chance"].to_numpy()[order]
-        # As much weight for the spelling as there are distinct words: about the share of words that are new.
-        chance = (n + n_distinct * 10**spelling) / (n_words + n_distinct) if n_words else 10**spelling
-        values = np.stack([base(n), np.log10(np.maximum(chance, 1e-300)) + math.log10(1 - ending), n > 0])
-        sums = []
-        for tokens in texts["tokens"]:
-            places = np.frombuffer(tokens.as_buffer() or b"", np.int32)
-            sums.append([len(places) + 1, *values[:, places].sum(axis=1)])
-        size, plain, model, seen = np.array(sums).reshape(-1, 4).T
+        keys, values, is_word = (known[c].to_numpy() for c in ("key", "value", "is_word"))
+        found = {}
+        for kind in (True, False):
+            order = np.flatnonzero(is_word == kind)
+            order = order[np.argsort(keys[order])]
+            found[kind] = keys[order], values[order]
+
+        def value(kind: bool, wanted: np.ndarray) -> np.ndarray:
+            return found[kind][1][np.searchsorted(found[kind][0], wanted)]
+
+        parts = []
+        for batch in sliced(texts.to_batches(), "text", 1 << 21):
+            words = hash_words(batch.column("text"))
+            windows, bounds = text_windows(batch.column("text"), words)
+            n = value(True, words.hashes.view(np.int64))
+            sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[words.bounds]) for x in (n > 0, base(n))]
+            parts.append([words.counts() + 1, *sums, np.add.reduceat(value(False, windows), bounds[:-1])])
+        size, seen, plain, model = (np.concatenate(c) for c in zip(*parts, strict=True))
         columns = {
             "id": texts["id"],
             "n_tokens": size.astype(np.int64),
             "n_known": seen.astype(np.int64) + (n_texts > 0),
             "train_tokens": np.full(len(size), total),
             "base_score": plain + base(np.array(n_texts)),
-            "score": model + math.log10(ending),
+            "score": model,
         }
         return pa.table(columns)
 
-    scored = words.select("hash", "n", "word").mapInArrow(chances, "hash long, n long, chance double")
-    back = vocabulary.select(F.col("slice").alias("of"), "place", "hash").join(scored, "hash").select("of", "place", "n", "chance")
-    texts = listed.where("word is null").select("slice", "id", "tokens")
+    values = {True: words.select("key", F.col("n").cast("double").alias("value")), False: window_chances(windows).select("key", F.log10("chance").alias("value"))}
+    back = [in_slices[k].select(F.col("slice").alias("of"), "is_word", "key").join(values[k], "key") for k in (True, False)]
+    texts = listed.where("is_word is null").select("slice", "id", "text")
     schema = f"id {key}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    out = texts.groupBy("slice").cogroup(back.groupBy("of")).applyInArrow(score, schema)
+    out = texts.groupBy("slice").cogroup(back[0].unionByName(back[1]).groupBy("of")).applyInArrow(score, schema)
     return out.withColumnRenamed("id", id_col)
 
 
