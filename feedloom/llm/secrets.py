@@ -28,6 +28,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: What is left of a run without the signs of either base64 alphabet.
+PARTS = (re.compile(r"[A-Za-z0-9+/]{20,}"), re.compile(r"[A-Za-z0-9_-]{20,}"))
 #: Finds every text in which one of the patterns above can give a result.
 ANY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}|AKIA[A-Z0-9]{12}|[A-Za-z0-9+/_-]{20}"""
 
@@ -62,6 +64,14 @@ def encoding_of(run: str) -> str | None:
     return next((name for name, alphabet in ENCODINGS.items() if used <= set(alphabet)), None)
 
 
+def parts_of(start: int, run: str) -> list[tuple[int, int]]:
+    """Where to test a run that starts at start: as a whole, or if no alphabet holds it, every long enough part that one
+    of the base64 alphabets holds. Parts of different alphabets may overlap."""
+    if encoding_of(run) or set(run) <= set(DIGITS):
+        return [(start, start + len(run))]
+    return sorted({(start + m.start(), start + m.end()) for part in PARTS for m in part.finditer(run)})
+
+
 def normal_below(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2))
 
@@ -120,10 +130,14 @@ def find_secrets(text: str, false_share: float = FALSE_SHARE) -> list[dict]:
             reach = max(reach, known[k][1])
             k += 1
         if reach <= m.start():
-            runs.append(m)
-    for m, is_random in zip(runs, random_runs([m[0] for m in runs], false_share), strict=True):
+            runs += parts_of(m.start(), m[0])
+    end = 0
+    for (a, b), is_random in zip(runs, random_runs([text[a:b] for a, b in runs], false_share), strict=True):
+        if is_random and a < end:  # overlapping parts are one secret
+            a, b = spans.pop()[1], max(b, end)
         if is_random:
-            spans.append(("random", m.start(), m.start(), m.end()))
+            spans.append(("random", a, a, b))
+            end = b
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "value_start", "end"), s, strict=True)) for s in spans]
 
