@@ -20,7 +20,7 @@ from feedloom.llm.words import hash_words, run_hashes, sliced
 
 #: Share of an item's words that may be changed, missing or added.
 ERRORS = 0.15
-#: Words of a piece that are looked up: at this share of errors, pieces of items with more than five words have as many.
+#: At most so many words of a piece are looked up; all of them if the item's shortest piece has fewer.
 PIECE = 4
 BLOCK_TEXT = 1 << 25
 FILTER = 1 << 20
@@ -43,8 +43,7 @@ def cut_items(ids: list[int], texts: list[str], errors: float = ERRORS) -> Items
     found: dict[int, list[tuple[int, int, int]]] = {}
     for item, (w, k) in enumerate(zip(words, budgets, strict=True)):
         for start in np.linspace(0, len(w), k + 1, endpoint=False).astype(int).tolist() if len(w) else []:
-            n = min(PIECE, len(w))
-            start = min(start, len(w) - n)
+            n = min(PIECE, max(1, len(w) // (k + 1)))
             found.setdefault(n, []).append((int(run_hashes(w[start : start + n], n)[0]), item, start))
     pieces = {}
     for n, rows in found.items():

@@ -86,6 +86,13 @@ def test_benchmark_items_with_edits(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_any_word_of_a_short_item_may_be_changed(spark):
+    item = "one two three four five six seven".split()
+    texts = [" ".join(["before", *item[:i], "other", *item[i + 1 :], "after"]) for i in range(7)]
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    assert {(r.doc_id, r.edits) for r in find_leaks(docs_of(spark, enumerate(texts)), benchmark).collect()} == {(i, 1) for i in range(7)}
+
+
 def test_shared_passages(spark):
     made = random.Random(6)
     passage, short = some_words(made, 70), some_words(made, 40)
