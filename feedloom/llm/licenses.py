@@ -1,9 +1,10 @@
 """Find the licence that each file of a source tree is under.
 
-Lines of all files and the whole text of licence files are compared with licence templates by the cosine of their TF-IDF
-vectors. Only units that hold one of a template's weightiest words can be similar enough, so most lines are put aside
+Lines of all files, runs of as many words as a template has, and the whole text of licence files are compared with
+licence templates by the cosine of their TF-IDF vectors. The runs find notices that are spread over several lines or lie
+inside a long one. Only units that hold one of a template's weightiest words can be similar enough, so most are put aside
 before any vector is built. A file that names no licence inherits that of the nearest directory above it with a licence
-file.
+file; if that file's licence is unknown, so is the one inherited.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 LEAST_COSINE = 0.7
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)[^/]*$"
 
+#: Files that are about the licence of their folder even if no template is like them.
+UNKNOWN_LICENSE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([.](txt|md|rst|html?))?$"
+
 
 def terms(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
@@ -64,13 +68,16 @@ def file_licenses(files: DataFrame, templates: DataFrame, least: float = LEAST_C
     vectors, rare = template_vectors(source, templates)
     vectors = vectors.persist()
     needed = needed_terms(vectors, least)
-    own = named_licenses(source, vectors, needed, rare, least) if needed else None
+    sizes = [r[0] for r in templates.select(F.size(terms(F.col("text"))).alias("n")).where("n > 0").distinct().orderBy("n").collect()]
+    own = named_licenses(source, vectors, needed, sizes, rare, least) if needed else None
     paths = source.select("path").distinct()
     if own is None:
         return paths.select("path", *[F.lit(None).cast(t).alias(c) for c, t in (("license", "string"), ("cosine", "double"), ("found_in", "string"))])
 
-    by_folder = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(parent(F.col("path")).alias("folder"))
-    by_folder = by_folder.agg(F.max(F.struct("cosine", "license", F.col("path").alias("found_in"))).alias("given"))
+    given = own.where(F.col("path").rlike(LICENSE_FILE)).withColumn("found_in", F.col("path"))
+    unknown = paths.where(F.col("path").rlike(UNKNOWN_LICENSE))
+    by_folder = given.unionByName(unknown, allowMissingColumns=True).groupBy(parent(F.col("path")).alias("folder"))
+    by_folder = by_folder.agg(F.max(F.struct("cosine", "license", "found_in")).alias("given"))  # nulls come first
     steps = F.split("path", "/")
     above = F.transform(steps, lambda _, i: F.struct(i.alias("depth"), F.array_join(F.slice(steps, 1, i), "/").alias("folder")))
     bare = paths.join(own, "path", "left_anti").select("path", F.inline(above))
@@ -79,11 +86,18 @@ def file_licenses(files: DataFrame, templates: DataFrame, least: float = LEAST_C
     return paths.join(known, "path", "left")
 
 
-def named_licenses(files: DataFrame, vectors: DataFrame, needed: list[str], rare: float, least: float) -> DataFrame:
-    """(path, license, cosine) of the files with a line, or of licence files the text, that is similar to a template."""
+def named_licenses(files: DataFrame, vectors: DataFrame, needed: list[str], sizes: list[int], rare: float, least: float) -> DataFrame:
+    """(path, license, cosine) of the files with a line, a run of words, or of licence files the text, that is similar to a
+    template. Runs have one of the given sizes and begin an eighth of it apart."""
     lines = F.concat(F.split("text", "\n"), F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>")))
     holds = r"(?iu)(?<![\p{L}\p{N}])(" + "|".join(needed) + r")(?![\p{L}\p{N}])"
-    units = files.where(F.col("text").rlike(holds)).select("path", F.posexplode(lines).alias("unit", "line")).where(F.col("line").rlike(holds))
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1)), F.lit(max(1, n // 8)))
+        return F.transform(starts, lambda i: F.array_join(F.slice("words", i, n), " "))
+
+    files = files.where(F.col("text").rlike(holds)).withColumn("words", terms(F.col("text")))
+    units = files.select("path", F.posexplode(F.concat(lines, *map(runs, sizes))).alias("unit", "line")).where(F.col("line").rlike(holds))
     counts = units.select("path", "unit", F.explode(terms(F.col("line"))).alias("term")).groupBy("path", "unit", "term").agg(F.count("*").alias("tf"))
     rarity = vectors.select("term", "idf").distinct()
     weighted = counts.join(rarity, "term", "left").withColumn("own", F.col("tf") * F.coalesce("idf", F.lit(rare))).drop("idf")

@@ -151,3 +151,17 @@ def test_licences_come_from_the_nearest_folder(spark):
         "a/b/c/y.py": ("GPL-3.0", "a/b/COPYING"), "a/b/z.py": ("MIT", "a/b/z.py"),
     }
     assert file_licenses(table.limit(0), templates).count() == 0
+
+
+def test_licences_spread_over_lines_or_inside_long_ones(spark):
+    gpl = "This work is licensed under the GNU General Public License, version 3."
+    long = " ".join(f"w{i}" for i in range(60))
+    files = [("a.c", "# This work is licensed\n# under the GNU General\n# Public License, version 3.\ncode"), ("b.c", f"{long} {gpl} {long}"), ("c.c", long)]
+    files += [("LICENSE", gpl), ("own/LICENSE", "ask the author first"), ("own/x/d.c", "code"), ("other/e.c", "code")]
+    table = spark.createDataFrame(files, "path string, text string")
+    templates = spark.createDataFrame([("GPL-3.0", gpl)], "license string, text string")
+    found = {r.path: (r.license, r.found_in) for r in file_licenses(table, templates).collect()}
+    assert found == {
+        "a.c": ("GPL-3.0", "a.c"), "b.c": ("GPL-3.0", "b.c"), "c.c": ("GPL-3.0", "LICENSE"), "LICENSE": ("GPL-3.0", "LICENSE"),
+        "own/LICENSE": (None, None), "own/x/d.c": (None, None), "other/e.c": ("GPL-3.0", "LICENSE"),
+    }
