@@ -3,7 +3,8 @@
 Known forms are assignments to a name such as ``password``, access keys and long hexadecimal strings. Any other
 unbroken run of encoding characters is tested for randomness: an encoding is inferred from the characters it uses,
 and three tests compare the run with ordinary text (how evenly the alphabet is used, how often the kind of character
-changes, how strongly neighbours resemble each other). A run counts as random only as far as all three agree. The
+changes, how strongly neighbours resemble each other). A run counts as random only as far as all three agree; the third
+says nothing about alphabets without both cases and digits, since neighbours hardly resemble each other there. The
 runs of one text are then judged together, so that of the reported ones at most a given share is expected to be
 ordinary text; longer runs get more of that allowance, since the tests say little about short ones.
 """
@@ -84,7 +85,7 @@ def binomial_above(n: int, p: float, k: int) -> float:
 
 
 def text_chance(run: str, encoding: str) -> float:
-    """Chance that ordinary text would look at least as random as run to each of the three tests: their largest."""
+    """Chance that ordinary text would look at least as random as run to each of the tests: their largest."""
     alphabet = ENCODINGS[encoding]
     n, k = len(run), len(alphabet)
     uneven = k / n * sum(c * c for c in Counter(run).values()) - n
