@@ -9,7 +9,8 @@ double-quoted and NaN / Infinity are rejected, as in strict JSON.
 Values come out as text the way every stored column holds them: a string as its decoded text, an integer
 as its digits, another number as the shortest text of its 64-bit double (``1.50`` gives ``1.5``,
 ``1e7`` gives ``1.0E7``), booleans as ``true`` / ``false``, objects and arrays as compact JSON, and JSON
-null as SQL NULL.
+null as SQL NULL. Strings and numbers may have any length; values may nest 1,000 levels
+deep, which is as far as Spark writes them out.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ STRICT_JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "allowNumericLeadingZeros": "false",
+    "maxStringLen": "2147483647",
+    "maxNumLen": "2147483647",
     "mode": "PERMISSIVE",
 }
 
@@ -32,6 +35,8 @@ WHITESPACE = " \t\r\n"
 
 ENTRY_TYPE = "array<struct<key:string,value:string>>"
 
+LONG_NUMBER = r"\A-?[0-9]\.[0-9]{15,17}E[0-9]+\z"
+
 
 def trim_ws(col: Column) -> Column:
     """Remove spaces, tabs, CR and LF at both ends."""
@@ -59,6 +64,33 @@ def _well_formed(parsed: Column, text: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def _shortest(number: Column) -> Column:
+    """The shortest text of the double that ``number``, a text like LONG_NUMBER, stands for.
+
+    Java writes some doubles from 1e16 on with a digit too many (1e23 as 9.999999999999999E22).
+    """
+    digits = F.substring_index(number, "E", 1).cast("decimal(19,17)")
+    power = F.substring_index(number, "E", -1).cast("int")
+    out = number
+    cut = F.regexp_extract(number, r"\A-?[0-9]\.[0-9]{15}", 0).cast("decimal(17,15)")
+    for rounded, decimals in ((F.round(digits, 16), 16), (cut, 15), (F.round(digits, 15), 15), (F.round(digits, 14), 14)):
+        carried = F.abs(rounded) >= 10
+        text = F.concat(
+            F.regexp_replace(F.when(carried, rounded / 10).otherwise(rounded).cast(f"decimal(18,{decimals})").cast("string"), r"(\.[0-9]+?)0+$", "$1"),
+            F.lit("E"), (power + carried.cast("int")).cast("string"))
+        out = F.when(text.cast("double") == number.cast("double"), text).otherwise(out)
+    return out
+
+
+def _with_short_numbers(entries: Column, text: Column) -> Column:
+    """Entries whose numbers have no digit too many; the same characters in quotes are a string and stay."""
+    def too_long(e: Column) -> Column:
+        return F.length(e["value"]).between(19, 25) & e["value"].rlike(LONG_NUMBER) & ~F.contains(text, F.concat(F.lit('"'), e["value"], F.lit('"')))
+
+    short = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), F.when(too_long(e), _shortest(e["value"])).otherwise(e["value"]).alias("value")))
+    return F.when(F.exists(entries, lambda e: F.coalesce(too_long(e), F.lit(False))), short).otherwise(entries)
+
+
 def with_strict_entries(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: entries (key, value text) of the single JSON object in column ``text``, in text order.
 
@@ -68,10 +100,8 @@ def with_strict_entries(df: DataFrame, text: str, out: str) -> DataFrame:
     """
     tmp = "_" + out + "_parsed"
     staged = df.withColumn(tmp, F.from_json(_wrapped(F.col(text)), "array<map<string,string>>", STRICT_JSON_OPTIONS))
-    checked = staged.withColumn(
-        out, F.when(_well_formed(F.col(tmp), F.col(text)), F.map_entries(F.get(F.col(tmp), 0)))
-    )
-    return checked.drop(tmp)
+    entries = _with_short_numbers(F.map_entries(F.get(F.col(tmp), 0)), F.col(text))
+    return staged.withColumn(out, F.when(_well_formed(F.col(tmp), F.col(text)), entries)).drop(tmp)
 
 
 def with_last_wins(df: DataFrame, entries: str, out: str, lower_keys: bool) -> DataFrame:

@@ -23,7 +23,7 @@ from feedloom.config import (
     LEDGER,
 )
 
-PLAIN_NAME = r"^[a-z_][a-z0-9_]*$"
+PLAIN_NAME = "[a-z_][a-z0-9_]*"
 
 # Names no entity table may take: the side tables and the ledger.
 RESERVED_TABLE_NAMES = (BAD_RECORDS, DUPLICATE_RECORDS, LEDGER)
@@ -33,7 +33,7 @@ RESERVED_COLUMN_NAMES = tuple(sorted(set(KNOWN_ENVELOPE_FIELDS + LEADING_COLUMNS
 
 
 def _safe_expr(name: Column, reserved: tuple[str, ...], reserved_prefix: str | None) -> Column:
-    legal = name.rlike(PLAIN_NAME) & ~name.isin(*reserved)
+    legal = name.rlike(rf"\A{PLAIN_NAME}\z") & ~name.isin(*reserved)
     if reserved_prefix:
         legal = legal & ~name.startswith(reserved_prefix)
     hashed = F.concat(
@@ -64,7 +64,7 @@ def storage_extra_column(field_name: Column) -> Column:
 
 def safe_name_py(name: str, reserved: tuple[str, ...] = (), reserved_prefix: str | None = None) -> str:
     """The same rule in plain Python, for names built on the Spark driver (table DDL, tests)."""
-    if re.match(PLAIN_NAME, name) and name not in reserved and not (reserved_prefix and name.startswith(reserved_prefix)):
+    if re.fullmatch(PLAIN_NAME, name) and name not in reserved and not (reserved_prefix and name.startswith(reserved_prefix)):
         return name
     digest = hashlib.sha256(name.encode("utf-8")).hexdigest()[:8]
     return "x_" + re.sub(r"[^a-z0-9_]", "_", name) + "_" + digest

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.config import HASH_COLUMNS, LEADING_COLUMNS
+from feedloom.config import EXTRA_FIELD_PREFIX, HASH_COLUMNS, LEADING_COLUMNS
 from feedloom.functions.names import storage_column, storage_extra_column
 from feedloom.sources.tables import small_frame
 
@@ -48,9 +48,9 @@ def needed_columns(loaded: DataFrame) -> DataFrame:
     """(storage_table, table_name, kind, source_name, column_name) the loaded messages need.
 
     kind is ``key`` for a payload key and ``extra`` for an extra envelope field. Both kinds come from one
-    pass over the messages.
+    pass over the messages. A table with a message that has neither gets a row without a column too.
     """
-    pairs = loaded.select("storage_table", "table_name", F.inline(_named_sources())).distinct()
+    pairs = loaded.select("storage_table", "table_name", F.inline_outer(_named_sources())).distinct()
     return _with_column_name(pairs)
 
 
@@ -75,7 +75,7 @@ def schema_drift(needed: DataFrame, stored: DataFrame) -> DataFrame:
     per_table = Window.partitionBy("storage_table")
     both = both.withColumn("table_name", F.max("table_name").over(per_table)).withColumn(
         "any_needed", F.max(F.coalesce("needed", F.lit(False))).over(per_table))
-    labelled = both.where("any_needed").join(existing, "storage_table", "left").select(
+    labelled = both.where("any_needed and column_name is not null").join(existing, "storage_table", "left").select(
         "table_name",
         "column_name",
         F.when(~F.coalesce("table_exists", F.lit(False)), F.lit("new_table"))
@@ -87,9 +87,16 @@ def schema_drift(needed: DataFrame, stored: DataFrame) -> DataFrame:
     return labelled
 
 
-def new_table_columns(payload_and_extra_columns: Sequence[str]) -> list[str]:
-    """Column order of a new table: envelope and lineage columns, needed columns sorted, hash columns."""
-    return list(LEADING_COLUMNS) + sorted(set(payload_and_extra_columns)) + list(HASH_COLUMNS)
+def new_table_columns(sources: dict[str, list[tuple[str, str]]]) -> list[str]:
+    """Column order of a new table: envelope and lineage columns, needed columns, hash columns.
+
+    ``sources`` gives the (kind, name) pairs that fill each needed column. Columns are sorted by that name, before it
+    was made safe for storage, so ``@odata.etag`` comes before ``accountid``; an extra field counts with its prefix.
+    """
+    def source_name(column: str) -> str:
+        return min(name if kind == "key" else EXTRA_FIELD_PREFIX + name for kind, name in sources[column])
+
+    return list(LEADING_COLUMNS) + sorted(sources, key=lambda c: (source_name(c), c)) + list(HASH_COLUMNS)
 
 
 def widened_columns(existing: Sequence[str], needed: Sequence[str]) -> list[str]:

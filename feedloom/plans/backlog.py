@@ -237,7 +237,7 @@ def storage_names(spark: SparkSession, folder: str) -> DataFrame:
     """Stored column name of every payload key and extra envelope field of the pending messages, per table."""
     p = Inputs(spark, folder).parsed_pending.where(F.col("envelope_ok") & F.col("table_name").isNotNull())
     source = F.when(F.col("kind") == "key", "payload").otherwise("envelope")
-    return S.needed_columns(p).select("table_name", source.alias("source"), F.col("source_name").alias("name"), "column_name")
+    return S.needed_columns(p).where("kind is not null").select("table_name", source.alias("source"), F.col("source_name").alias("name"), "column_name")
 
 
 def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:

@@ -269,9 +269,10 @@ def align_to_table(spark: SparkSession, folder: str, run_id: str | None = None,
     needed = S.needed_columns(loaded).collect()
     parts = []
     for t in existing:
-        spec = column_sources([r for r in needed if r["storage_table"] == t])
-        if not spec:
+        of_table = [r for r in needed if r["storage_table"] == t]
+        if not of_table:
             continue
+        spec = column_sources(of_table)
         columns = S.widened_columns(inp.stored.columns(t), list(spec))
         cells = F.array(*[
             F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), cell_expr(c, spec, run).alias("value"))

@@ -1,4 +1,4 @@
-import shutil
+import os
 
 from pyspark.sql import functions as F
 
@@ -27,7 +27,9 @@ def test_deleted_records_have_no_state(spark):
 
 def test_streams_read_a_folder_of_part_files_like_one_file(spark, scratch):
     source, copy = data_dir("sf0.001"), f"{scratch}/copy"
-    shutil.copytree(source, copy, ignore=shutil.ignore_patterns("landing_lines.parquet"))
+    os.mkdir(copy)
+    for name in set(os.listdir(source)) - {"landing_lines.parquet"}:
+        os.symlink(f"{source}/{name}", f"{copy}/{name}")
     spark.read.parquet(f"{source}/landing_lines.parquet").repartition(5).write.parquet(f"{copy}/landing_lines.parquet")
     for query in (streams.stream_ingest, streams.stream_quarantine_monitor):
         one, many = (sorted(map(str, query(spark, folder).collect())) for folder in (source, copy))

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,27 @@ def test_strict_payload_parse(spark):
         assert got[i] == expected, text
 
 
+def test_texts_and_numbers_of_any_length(spark):
+    long = {"text": F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}')), "digits": F.concat(F.lit('{"a":'), F.repeat(F.lit("7"), 1001), F.lit("}"))}
+    df = spark.range(1).select(F.explode(F.array(*long.values())).alias("t"))
+    assert {r[0] for r in with_strict_entries(df, "t", "e").select(F.length(F.get("e", 0)["value"])).collect()} == {21_000_000, 1001}
+
+
+def test_doubles_have_their_shortest_text(spark):
+    made = random.Random(1)
+    numbers = [f"{made.randint(1, 10 ** made.randint(1, 17))}e{made.randint(0, 60)}" for _ in range(3000)] + ["-1e23", "8.41E21"]
+    df = spark.createDataFrame([('{"a":%s,"b":"8.409999999999999E22"}' % n, n) for n in numbers], "t string, n string")
+
+    def digits(text):
+        return text.lower().split("e")[0].replace(".", "").strip("-0")
+
+    for r in with_strict_entries(df, "t", "e").collect():
+        value = r.e[0].value
+        assert float(value) == float(r.n) and len(digits(value)) <= len(digits(repr(float(r.n))))
+        assert r.e[1].value == "8.409999999999999E22"
+    assert value == "8.41E21"
+
+
 def test_last_wins_keeps_sorted_unique_keys(spark):
     df = spark.createDataFrame([('{"b":1,"B":2,"a":3,"_x":4,"@y":5}',)], "t string")
     out = with_last_wins(with_strict_entries(df, "t", "e"), "e", "p", lower_keys=True).first()["p"]
@@ -77,13 +100,14 @@ def test_canonical_ignores_key_order_and_white_space(spark):
 
 
 def test_storage_names(spark):
-    df = spark.createDataFrame([("@odata.etag",), ("_ownerid_value",), ("eventtype",), ("sha_key",), ("env__x",), ("bad_records",)], "k string")
+    df = spark.createDataFrame([("@odata.etag",), ("_ownerid_value",), ("eventtype",), ("sha_key",), ("env__x",), ("bad_records",), ("name\n",)], "k string")
     got = {r["k"]: (r["c"], r["t"], r["x"]) for r in df.select("k", storage_column(F.col("k")).alias("c"), storage_table(F.col("k")).alias("t"), storage_extra_column(F.col("k")).alias("x")).collect()}
     assert got["@odata.etag"][0] == "x__odata_etag_d1c57aca"
     assert got["_ownerid_value"][0] == "_ownerid_value"
     assert got["eventtype"][0].startswith("x_eventtype_") and got["sha_key"][0].startswith("x_sha_key_")
     assert got["env__x"][0].startswith("x_env__x_")
     assert got["bad_records"][1].startswith("x_bad_records_") and got["eventtype"][1] == "eventtype"
+    assert got["name\n"][0].startswith("x_name__") and got["name\n"][1].startswith("x_name__")
     assert got["_ownerid_value"][2] == "env___ownerid_value" and got["eventtype"][2] == got["eventtype"][0]
     assert safe_name_py("@odata.etag") == "x__odata_etag_d1c57aca"
     assert {r[0] for r in df.select(storage_column(F.col("k"))).collect()} == {

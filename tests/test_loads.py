@@ -2,10 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.config import RunContext
+from feedloom.operators import messages as M
+from feedloom.operators import schema as S
 from feedloom.plans.ingest import Loader, ReconcileFailed, StopRun, read_schema
 from feedloom.sources.tables import TableStore
 from fixtures_f1 import B1, B2
-from helpers import landing
+from helpers import envelope, landing
 
 
 def _loader(spark, scratch, batches, max_batches=1):
@@ -16,6 +18,21 @@ def _loader(spark, scratch, batches, max_batches=1):
     return store, Loader(spark, store, files, lines, IngestConfig(max_batches=max_batches))
 
 
+def test_new_tables_order_columns_by_the_name_before_it_was_made_safe(spark, scratch):
+    # Invented messages: one with a key that no column can be named after, and a table whose messages carry no keys.
+    messages = [envelope('{"visitid":"1","@odata.etag":"W/1","_owner":"x"}', "visit", "Create", "m1"), envelope("{}", "ping", "Create", "m2")]
+    store, loader = _loader(spark, scratch, {"b1": messages})
+    loader.ingest_run(RunContext("run-o", "2026-03-10 00:00:00"))
+    assert store.columns("visit")[5:-2] == ["x__odata_etag_d1c57aca", "_owner", "visitid"]
+    assert '"x__odata_etag_d1c57aca"' in read_schema(store, "visit") and store.read("ping").count() == 1
+
+
+def test_tables_whose_messages_carry_no_keys_miss_their_stored_columns(spark):
+    loaded = M.parse_messages(spark.createDataFrame([(envelope("{}", "account", "Create", "m1"),)], "raw string"))
+    drift = S.schema_drift(S.needed_columns(loaded), S.stored_columns(spark, {"account": ["eventtype", "name"], "contact": ["name"]}))
+    assert [tuple(r) for r in drift.collect()] == [("account", "name", "missing")]
+
+
 def test_two_runs_widen_account_and_commit(spark, scratch):
     store, loader = _loader(spark, scratch, {"b1": B1, "b2": B2})
     r1 = loader.ingest_run(RunContext("run-1", "2026-03-10 00:00:00"))
