@@ -146,6 +146,23 @@ def snapshot(run_id: Column, load_ts: Column) -> Column:
     return F.to_json(F.map_filter(members, lambda k, v: v.isNotNull()))
 
 
+def restore_snapshots(parsed: DataFrame) -> DataFrame:
+    """Parsed envelopes whose texts may be snapshots, turned back into the messages that these were made of.
+
+    A snapshot carries the run id and load time, which are no fields of the message, and the message id under the name
+    that tables give it.
+    """
+    extras, fields = F.col("extras"), F.col("extra_fields")
+    taken = F.coalesce(F.map_contains_key(extras, F.lit("process__id")) & F.map_contains_key(extras, F.lit("load_ts")) & F.col("messageid").isNull(), F.lit(False))
+
+    def without_own(fields: Column) -> Column:
+        return F.when(taken, F.map_filter(fields, lambda k, v: ~k.isin(*_SNAPSHOT_OWN))).otherwise(fields)
+
+    return materialized(parsed.withColumns({
+        "messageid": F.when(taken, F.try_element_at(extras, F.lit("message__id"))).otherwise(F.col("messageid")),
+        "extras": without_own(extras), "extra_fields": without_own(fields)}))
+
+
 def exploded_payload(df: DataFrame, columns: Sequence[str] = POSITION) -> DataFrame:
     """One row per message and payload key: key and value text."""
     return df.select(*columns, F.inline("payload"))

@@ -28,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.config import (
@@ -227,14 +227,7 @@ class Loader:
 
     def _write_entity_table(self, table: str, rows: DataFrame, spec: list, run: RunContext, writes):
         sources = column_sources(spec)
-        created_now = not self.store.exists(table)
-        if created_now:
-            columns = S.new_table_columns(list(sources))
-            self.store.create(table, columns)
-        else:
-            existing = self.store.columns(table)
-            columns = S.widened_columns(existing, list(sources))
-            self.store.add_columns(table, columns[len(existing):])
+        columns, created_now = fit_table(self.store, table, sources)
         aligned = align_rows(rows, columns, sources, run, self.config.null_token)
         self.append_new_rows(table, columns, aligned, run, writes, created_now)
         return columns, created_now
@@ -338,22 +331,42 @@ def _stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
 def column_sources(needed: list) -> dict[str, list[tuple[str, str]]]:
     """For each column, the payload key and the extra field (kind, name) that fill it, in this order."""
     sources: dict[str, list[tuple[str, str]]] = {}
-    for r in sorted(needed, key=lambda r: r["kind"] != "key"):
+    for r in sorted((r for r in needed if r["kind"]), key=lambda r: r["kind"] != "key"):
         sources.setdefault(r["column_name"], []).append((r["kind"], r["source_name"]))
     return sources
 
 
-def cell_expr(column: str, sources: dict, run: RunContext, null_token: str | None = None):
+def fit_table(store: TableStore, table: str, sources: dict) -> tuple[list[str], bool]:
+    """Create the entity table or widen it so that it has all needed columns; its columns, and whether it is new."""
+    if not store.exists(table):
+        columns = S.new_table_columns(sources)
+        store.create(table, columns)
+        return columns, True
+    existing = store.columns(table)
+    columns = S.widened_columns(existing, list(sources))
+    store.add_columns(table, columns[len(existing):])
+    return columns, False
+
+
+def lineage(run: RunContext | None) -> tuple[Column, Column]:
+    """Run id and load time of written rows: the run's, or without a run those that each row carries."""
+    if run is None:
+        return F.col("process__id"), F.col("load_ts")
+    return F.lit(run.run_id), F.lit(run.load_ts)
+
+
+def cell_expr(column: str, sources: dict, run: RunContext | None, null_token: str | None = None):
     """Value of one table column for a loaded message: '' when the message lacks it.
 
     ``sources`` is what :func:`column_sources` gives; JSON null stays NULL.
     """
+    run_id, load_ts = lineage(run)
     fixed = {
         "entitylogicalname": F.col("entitylogicalname"),
         "eventtype": F.col("eventtype"),
         "message__id": F.col("messageid"),
-        "process__id": F.lit(run.run_id),
-        "load_ts": F.lit(run.load_ts),
+        "process__id": run_id,
+        "load_ts": load_ts,
         "sha_key": F.col("sha_key"),
         "sha_key2": F.col("sha_key2"),
     }
@@ -369,7 +382,7 @@ def cell_expr(column: str, sources: dict, run: RunContext, null_token: str | Non
     return cell
 
 
-def align_rows(rows: DataFrame, columns: list[str], sources: dict, run: RunContext,
+def align_rows(rows: DataFrame, columns: list[str], sources: dict, run: RunContext | None,
                null_token: str | None = None) -> DataFrame:
     """Lay loaded messages out as table rows: every table column, '' for what the message lacks."""
     return rows.select(*[cell_expr(c, sources, run, null_token).alias(c) for c in columns])
@@ -385,11 +398,11 @@ def bad_record_rows(rows: DataFrame, run: RunContext) -> DataFrame:
     )
 
 
-def duplicate_record_rows(rows: DataFrame, run: RunContext) -> DataFrame:
+def duplicate_record_rows(rows: DataFrame, run: RunContext | None) -> DataFrame:
     """duplicate_records rows: snapshot, lineage, reason, message id, entity and fingerprint."""
+    run_id, load_ts = lineage(run)
     return rows.select(
-        M.snapshot(F.lit(run.run_id), F.lit(run.load_ts)).alias("entitystring"),
-        F.lit(run.run_id).alias("process__id"), F.lit(run.load_ts).alias("load_ts"),
+        M.snapshot(run_id, load_ts).alias("entitystring"), run_id.alias("process__id"), load_ts.alias("load_ts"),
         F.col("disposition").alias("reason"), F.col("messageid").alias("message__id"),
         "entitylogicalname", "sha_key", "sha_key2",
     )

@@ -177,9 +177,24 @@ class TableStore:
         if session is not self.spark:
             self.spark.catalog.refreshTable(self.qualified(name))
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Give the table these rows, all its columns by name, in place of those it holds.
+
+        The rows are written to a new folder and the catalog then points the table there, in one step: a stop before it
+        leaves the table as it was, and the rows may be read from the table itself. The former files stay where they are,
+        for readers still at work.
+        """
+        path = f"{self.location}/_versions/{name}/{uuid.uuid4().hex}"
+        rows.select(*[quote(c) for c in self.columns(name)]).write.parquet(path)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def set_property(self, name: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
 
+    def unset_property(self, name: str, key: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} UNSET TBLPROPERTIES IF EXISTS ('{key}')")
+
     def property(self, name: str, key: str) -> str | None:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
         for r in rows:
