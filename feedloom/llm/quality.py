@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.words import BYTE_CODES, Words, hash_words, mix, sliced
+from feedloom.llm.words import BYTE_CODES, SLICE_BYTES, Words, hash_words, mix, sliced
 
 MAX_EXAMPLES = 12_000
 THRESHOLD = 0.7
@@ -26,22 +26,31 @@ BUCKETS, SIZE, FILLED = 1 << 14, 64, 4
 POOL = 1 << 17
 
 #: Kind of each byte: small letters and all beyond ASCII 97, capitals 65, digits 48, every sign its own.
-KINDS = np.arange(256)
+KINDS = np.arange(256, dtype=np.uint8)
 KINDS[97:123] = 97
 KINDS[128:] = 97
 KINDS[65:91] = 65
 KINDS[48:58] = 48
+KIND_CODES = mix(BYTE_CODES + np.arange(256, dtype=np.uint64))
 
 
 def shape_hashes(words: Words) -> np.ndarray:
     """A number for the kinds of characters in each word, runs of one kind counted once: Abc. and Xy. are alike."""
-    kinds = KINDS[words.data]
-    turns = np.ones(len(kinds), bool)
-    turns[1:] = kinds[1:] != kinds[:-1]
-    turns[words.starts] = True
-    sums = np.zeros(len(kinds) + 1, np.uint64)
-    np.cumsum(np.where(turns, mix(BYTE_CODES[kinds] + kinds.astype(np.uint64)), np.uint64(0)), out=sums[1:])
-    return mix(sums[words.ends] - sums[words.starts])
+    out = np.empty(len(words.starts), np.uint64)
+    i = 0
+    while i < len(out):
+        first = words.starts[i]
+        j = max(i + 1, int(np.searchsorted(words.ends, first + SLICE_BYTES, side="right")))
+        starts, ends = words.starts[i:j] - first, words.ends[i:j] - first
+        kinds = KINDS[words.data[first : words.ends[j - 1]]]
+        turns = np.ones(len(kinds), bool)
+        turns[1:] = kinds[1:] != kinds[:-1]
+        turns[starts] = True
+        sums = np.zeros(len(kinds) + 1, np.uint64)
+        np.cumsum(KIND_CODES[kinds] * turns, out=sums[1:])
+        out[i:j] = sums[ends] - sums[starts]
+        i = j
+    return mix(out)
 
 
 def token_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -124,19 +133,22 @@ def log_loss(logits: np.ndarray, good: np.ndarray) -> float:
     return float(np.mean(np.logaddexp(0, logits) - good * logits))
 
 
-def train(texts: pa.Array, good: np.ndarray, hidden: int = 24, steps: int = 1500) -> QualityModel:
-    """Fit vectors, network and temperature; every sixth example only serves to choose the temperature."""
-    words = hash_words(texts)
-    vectors = []
-    for tokens in token_buckets(words):
-        sums = neighbour_sums(tokens, words.bounds)
-        vectors.append((sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]).astype(np.float32))
-    del words
+def train(texts: list[pa.Array], good: np.ndarray, hidden: int = 24, steps: int = 1500) -> QualityModel:
+    """Fit vectors, network and temperature; every sixth example only serves to choose the temperature.
+
+    The texts come in slices, which are read one after another, so that working memory doesn't grow with them.
+    """
+    sums = np.zeros((2, BUCKETS, SIZE))
+    for part in texts:
+        words = hash_words(part)
+        sums += [neighbour_sums(tokens, words.bounds) for tokens in token_buckets(words)]
+    vectors = (sums / np.maximum(np.linalg.norm(sums, axis=2), 1e-9)[:, :, None]).astype(np.float32)
+    del sums, words
     width = 2 * SIZE + 2
     rng = np.random.default_rng(3)
     layers = [rng.normal(0, width**-0.5, (width + 1, hidden)), np.zeros(hidden + 1)]
     model = QualityModel(*vectors, np.zeros(width), np.ones(width), *layers, np.array(1.0))
-    x = model.inputs(texts)
+    x = np.vstack([model.inputs(part) for part in texts])
     model.mean, model.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
 
     kept_back = np.arange(len(x)) % 6 == 5
@@ -171,8 +183,7 @@ def fit_quality(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> bytes:
             table = pa.Table.from_batches(rows).sort_by([("order", "ascending"), ("text", "ascending")])
             good = table["good"].to_numpy().astype(float)
             if 0 < good.mean() < 1:
-                texts = table["text"].combine_chunks()
-                texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
+                texts = [batch.column("text") for batch in sliced(table.to_batches(), "text", SLICE_BYTES)]
                 yield pa.record_batch({"model": [train(texts, good).to_bytes()]})
 
     rows = examples.where(F.col("good").isNotNull()).select("text", F.col("good").cast("int").alias("good"), F.xxhash64("id").alias("order"))
