@@ -10,7 +10,9 @@
 Skew: a group of identical copies may hold a large share of a run. In-run deduplication therefore does
 not rank rows with a window (a window puts a whole group in one task); it takes the group's first
 message with a grouped ``min`` over an ordering struct, which Spark pre-aggregates on the map side, so
-a hot group costs one row per map task in the shuffle. The survivors (one per group, unique keys) are
+a hot group costs one row per map task in the shuffle. Texts themselves decide only between messages of
+one directory and message id that differ in text; others are told apart without them, so that the shuffle
+holds no texts but those of such groups. The survivors (one per group, unique keys) are
 checked against the distinct stored fingerprints, and marks go back to the messages by their unique
 position, a join on a key with no skew.
 """
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.config import BAD_ENVELOPE, BAD_PAYLOAD, DUP_BATCH, DUP_HISTORY, LOADED, NO_ENTITY
+from feedloom.sources.tables import written_once
 
 GROUP = ("table_name", "storage_table", "sha_key")
 HISTORY_KEY = ("storage_table", "sha_key")
@@ -37,24 +40,44 @@ def pre_disposition() -> Column:
     )
 
 
-def order_struct(batch_col: str, position: Sequence[str]) -> Column:
-    """Order of messages within a run: batch, message id (NULLs first), raw text, then position."""
+def order_struct(batch_col: str, *then: Column) -> Column:
+    """Order of messages within a run: batch, message id (NULLs first), then the given columns."""
     return F.struct(
         F.col(batch_col).alias("o_batch"),
         F.col("messageid").isNotNull().alias("o_has_id"),
         F.coalesce(F.col("messageid"), F.lit("")).alias("o_mid"),
-        F.col("raw").alias("o_raw"),
-        *[F.col(c).alias("p_" + c) for c in position],
+        *then,
     )
 
 
+def first_by_id(candidates: DataFrame, batch_col: str, position: Sequence[str]) -> DataFrame:
+    """Per group, the position of its first message by batch, message id and position, and texts_differ.
+
+    texts_differ says that messages with the first batch and id have different texts, so that these decide. It compares
+    the least and the greatest hash of their texts.
+    """
+    place, text = F.struct(*position), F.xxhash64("raw")
+    found = candidates.groupBy(*GROUP).agg(
+        F.min(order_struct(batch_col, place.alias("place"))).alias("first"),
+        F.min(order_struct(batch_col, text.alias("text"))).alias("least"),
+        F.min(order_struct(batch_col, F.bitwise_not(text).alias("text"))).alias("greatest"),
+    )
+    return found.select(*GROUP, "first.place.*", (F.col("least.text") != F.bitwise_not(F.col("greatest.text"))).alias("texts_differ"))
+
+
 def survivors(candidates: DataFrame, batch_col: str, position: Sequence[str]) -> DataFrame:
     """The first message of each (table_name, sha_key) group: group keys plus its position.
 
-    storage_table is a function of table_name, so it rides along in the group key.
+    Messages are ordered by batch, message id, text and position. storage_table is a function of table_name, so it rides
+    along in the group key.
     """
-    first = candidates.groupBy(*GROUP).agg(F.min(order_struct(batch_col, position)).alias("first"))
-    return first.select(*GROUP, *[F.col("first")["p_" + c].alias(c) for c in position])
+    first = written_once(first_by_id(candidates, batch_col, position), "first_messages")
+    clear, unclear = first.where("not texts_differ").select(*GROUP, *position), first.where("texts_differ").select(*GROUP)
+    if unclear.isEmpty():
+        return clear
+    order = order_struct(batch_col, F.col("raw").alias("text"), F.struct(*position).alias("place"))
+    by_text = candidates.join(unclear, list(GROUP), "left_semi").groupBy(*GROUP).agg(F.min(order).alias("first"))
+    return clear.unionByName(by_text.select(*GROUP, "first.place.*"))
 
 
 def stored_fingerprints(history: DataFrame) -> DataFrame:

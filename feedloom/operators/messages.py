@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.config import KNOWN_ENVELOPE_FIELDS, IngestConfig
@@ -26,6 +26,9 @@ from feedloom.functions.names import storage_table
 
 POSITION = ("file_path", "line_no", "piece_no")
 
+#: Bytes of message text that one task parses at most, when messages are spread evenly.
+PARTITION_BYTES = 128 << 20
+
 # Snapshot members that lineage and the renamed message id take; extras of these names are left out.
 _SNAPSHOT_OWN = ("message__id", "process__id", "load_ts")
 
@@ -91,16 +94,19 @@ def parse_messages(messages: DataFrame, config: IngestConfig | None = None) -> D
     return with_payload(routed(parse_envelopes(messages)), config)
 
 
-def spread_by_position(messages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition messages by their position, the key that classification joins on.
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """Partitions to parse so much text in: as many as the session shuffles into, more if they would get too large."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // PARTITION_BYTES))
+
+
+def spread_by_position(messages: DataFrame, n_bytes: int) -> DataFrame:
+    """Hash-partition messages, n_bytes of text in all, by their position, the key that classification joins on.
 
     Parsing is CPU-bound and a landing file may arrive as a single split; spreading messages by
     position gives every core a share, and the later join of marks back to messages finds its input
-    already partitioned on the join key. AQE coalesces the partitions when they are small.
+    already partitioned on the join key. The number is fixed before, as AQE would put small partitions together again.
     """
-    spark = messages.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return messages.repartition(n, *POSITION)
+    return messages.repartition(partitions_for(messages.sparkSession, n_bytes), *POSITION)
 
 
 def with_positional_fingerprint(parsed: DataFrame, config: IngestConfig) -> DataFrame:

@@ -279,7 +279,7 @@ def load_report(spark: SparkSession, folder: str, run_id: str | None = None) ->
     inp = Inputs(spark, folder)
     run_id = run_id if run_id is not None else latest_run(inp)
     dirs = inp.ledger.where(F.col("process__id") == F.lit(run_id)).select(F.col("id").alias("batch_dir")).distinct()
-    msgs = inp.split(landing.lines_of_directories(inp.files, inp.lines, dirs))
+    msgs = inp.messages_of(dirs)
     env = M.routed(M.parse_envelopes(msgs)).where("envelope_ok")
     counts = env.groupBy("table_name", "storage_table").agg(F.count(F.lit(1)).alias("count"))
     names = [r["storage_table"] for r in counts.where(F.col("storage_table").isNotNull()).select("storage_table").collect()]

@@ -17,9 +17,13 @@ from feedloom.operators import quality as Q
 from feedloom.operators import schema as S
 from feedloom.plans.inputs import Inputs
 from feedloom.sources import landing
+from feedloom.sources.tables import written_once
 
 POS = list(M.POSITION)
 
+# What a message's disposition depends on, besides its place and text.
+CLASSIFIED_BY = ("envelope_ok", "table_name", "storage_table", "payload_ok", "messageid", "sha_key")
+
 
 def list_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batch directories with their date, file count and bytes, ready for incremental selection."""
@@ -115,7 +119,7 @@ def stamp_lineage(spark: SparkSession, folder: str, run_id: str | None = None, l
     """Every message of the next run stamped with the run id and load time its written rows carry."""
     inp = Inputs(spark, folder)
     run = inp.chosen_run(run_id, load_ts)
-    messages = inp.split(landing.lines_of_directories(inp.files, inp.lines, inp.chosen))
+    messages = inp.messages_of(inp.chosen)
     return Q.stamp_lineage(messages, run).select(*POS, "process__id", "load_ts")
 
 
@@ -159,21 +163,26 @@ def discover_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_within_run(spark: SparkSession, folder: str) -> DataFrame:
     """In-run duplicate flag per competing pending message; one survivor per (table, fingerprint)."""
-    flags = C.within_run_flags(Inputs(spark, folder).parsed_pending)
+    flags = C.within_run_flags(parsed_once(Inputs(spark, folder).parsed_pending))
     return flags.select(*POS, "table_name", "sha_key", "is_duplicate")
 
 
 def dedupe_against_history(spark: SparkSession, folder: str) -> DataFrame:
     """For in-run survivors, whether their fingerprint is already stored in their table."""
     inp = Inputs(spark, folder)
-    flags = C.within_run_flags(inp.parsed_pending).where(~F.col("is_duplicate"))
-    marked = C.mark_history(flags, inp.entity_history(inp.parsed_pending))
+    flags = C.within_run_flags(parsed_once(inp.parsed_pending)).where(~F.col("is_duplicate"))
+    marked = C.mark_history(flags, inp.entity_history())
     return marked.select(*POS, "table_name", "sha_key", "in_history")
 
 
-def classify_pending(inp: Inputs) -> DataFrame:
-    parsed = inp.parsed_pending
-    return C.classify(parsed, inp.entity_history(parsed))
+def parsed_once(parsed: DataFrame, *more: str) -> DataFrame:
+    """Parsed messages written down with what classification needs and more columns, since it reads them twice."""
+    return written_once(parsed.select(*POS, "batch_dir", "raw", *CLASSIFIED_BY, *more), "parsed")
+
+
+def classify_pending(inp: Inputs, *more: str) -> DataFrame:
+    """Pending messages with their disposition, the columns that decided it and more of the parsed ones."""
+    return C.classify(parsed_once(inp.parsed_pending, *more), inp.entity_history())
 
 
 def classify_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,14 +223,15 @@ def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of already loaded directories that would load again if replayed."""
     inp = Inputs(spark, folder)
     committed = inp.ledger.select(F.col("id").alias("batch_dir")).distinct()
-    msgs = inp.split(landing.lines_of_directories(inp.files, inp.lines, committed))
-    parsed = M.parse_messages(msgs, inp.config)
-    c = C.classify(parsed, inp.entity_history(parsed))
+    msgs = inp.messages_of(committed)
+    c = C.classify(parsed_once(M.parse_messages(msgs, inp.config)), inp.entity_history())
     return c.where(F.col("disposition") == "loaded").select(*POS, "table_name", "sha_key")
 
 
 def loaded_pending(inp: Inputs) -> DataFrame:
-    return classify_pending(inp).where(F.col("disposition") == "loaded")
+    """Pending messages that would load, with all that their table rows are made of."""
+    filled = classify_pending(inp, "entitylogicalname", "eventtype", "payload", "extra_fields", "sha_key2")
+    return filled.where(F.col("disposition") == "loaded")
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,6 +254,7 @@ def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Long form of each table's flat rows: one row per message and table column, '' for absent keys."""
     inp = Inputs(spark, folder)
     named = inp.parsed_pending.where(F.col("payload_ok") & F.col("table_name").isNotNull())
+    named = written_once(named.select(*POS, "table_name", "payload_ok", "payload"), "parsed")
     columns = S.discover_keys(named).select("table_name", F.col("key").alias("column_name"))
     m = named.select(*POS, "table_name", M.payload_map().alias("m"))
     out = m.join(columns, "table_name")

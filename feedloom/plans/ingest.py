@@ -106,8 +106,7 @@ class Loader:
         return landing.limit_batches(self.pending(), n).select("batch_dir", "date_", "batch_rank").collect()
 
     def messages_of(self, directories: DataFrame) -> DataFrame:
-        lines = landing.lines_of_directories(self.files, self.lines, directories)
-        return M.spread_by_position(landing.split_messages(lines, self.config.record_marker))
+        return landing.split_messages(landing.lines_of_directories(self.files, self.lines, directories), self.config.record_marker)
 
     # ---------------------------------------------------------------- runs
 
@@ -120,21 +119,29 @@ class Loader:
         dirs = [(r["batch_dir"], r["date_"]) for r in chosen]
         run = run or RunContext.for_directories([d for d, _ in dirs], load_ts)
         dir_df = small_frame(self.spark, dirs, "batch_dir string, date_ string")
-        return self.load(self.messages_of(dir_df), run, dirs, stop_after=stop_after)
+        n_bytes = landing.readable_bytes(self.files, dir_df)
+        return self.load(self.messages_of(dir_df), run, dirs, stop_after=stop_after, n_bytes=n_bytes)
 
     def load(self, messages: DataFrame, run: RunContext, directories: list[tuple[str, str]] | None,
-             history: bool = True, stop_after: int | None = None) -> RunResult:
-        """Classify and write the given messages as one run; commit ``directories`` if reconciled."""
+             history: bool = True, stop_after: int | None = None, n_bytes: int | None = None) -> RunResult:
+        """Classify and write the given messages as one run; commit ``directories`` if reconciled.
+
+        The parsed messages are staged for classification only; the classified ones stay until remove_staging. n_bytes
+        is about the size of their text, which is measured if it isn't known.
+        """
         attempt = f"{self.store.location}/_runs/{run.run_id}/{uuid.uuid4().hex[:12]}"
         writes = _WriteCounter(stop_after)
         result = RunResult(run, [d for d, _ in (directories or [])], staging_path=attempt)
 
-        parsed = M.parse_messages(messages, self.config)
+        if n_bytes is None:
+            n_bytes = messages.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
+        partitions = M.partitions_for(self.spark, n_bytes)
+        parsed = M.parse_messages(messages.repartition(partitions, *M.POSITION), self.config)
         if self.config.hash_mode == "positional":
             parsed = M.with_positional_fingerprint(parsed, self.config)
         elif self.config.hash_mode != "canonical":
             raise ValueError(f"unknown hash mode {self.config.hash_mode!r}")
-        parsed = _stage_bucketed(self.store, parsed, f"{attempt}/parsed", list(M.POSITION))
+        parsed, parsed_table = _stage_bucketed(self.store, parsed, f"{attempt}/parsed", list(M.POSITION), partitions)
         # Every message must keep one identity through the run; the staged table is bucketed on it,
         # so this check aggregates without a shuffle and stops the run before anything is written.
         Q.require_unique(parsed, *M.POSITION)
@@ -148,6 +155,8 @@ class Loader:
                 .otherwise(F.lit(DUPLICATE_RECORDS)))
         staged = _stage(classified.withColumn("sink", sink), f"{attempt}/classified", partition_by="sink")
         result.staged = staged
+        self.spark.sql(f"DROP TABLE {parsed_table}")
+        _remove_folder(self.spark, f"{attempt}/parsed")
 
         result.counts = staged.groupBy("table_name", "storage_table", "disposition").agg(
             F.count(F.lit(1)).alias("n")).collect()
@@ -216,10 +225,7 @@ class Loader:
         """
         if not result.staging_path:
             return
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(result.staging_path)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.delete(path, True)
+        _remove_folder(self.spark, result.staging_path)
         result.staged = None
         result.staging_path = None
 
@@ -304,19 +310,24 @@ def _run_concurrently(tasks: list, threads: int) -> list[str]:
     return [name for name, _ in tasks]
 
 
-def _stage_bucketed(store: TableStore, df: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Stage a frame as a table bucketed on ``keys`` and read it back.
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _stage_bucketed(store: TableStore, df: DataFrame, path: str, keys: list[str], partitions: int) -> tuple[DataFrame, str]:
+    """Stage a frame as a table bucketed on ``keys`` and read it back; also the table's name.
 
     Classification joins the staged messages with one mark per fingerprint group on the message
     position; with the staged side bucketed on that key only the marks are shuffled. The messages
     arrive hash-partitioned on the same key with the same count, so each task writes one bucket file.
     """
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = "stage_" + uuid.uuid4().hex[:16]
     table = store.staging(name)
-    df.write.mode("errorifexists").bucketBy(n, *keys).option("path", path).saveAsTable(table)
-    return spark.table(table)
+    df.write.mode("errorifexists").bucketBy(partitions, *keys).option("path", path).saveAsTable(table)
+    return spark.table(table), table
 
 
 def _stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

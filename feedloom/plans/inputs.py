@@ -46,16 +46,20 @@ class Inputs:
     def chosen(self) -> DataFrame:
         return landing.limit_batches(self.pending, self.config.max_batches)
 
-    def split(self, lines: DataFrame) -> DataFrame:
-        return M.spread_by_position(landing.split_messages(lines, self.config.record_marker))
+    def messages_of(self, directories: DataFrame | None = None) -> DataFrame:
+        """Messages in the readable files of the given directories (column batch_dir), or of all, spread for parsing."""
+        lines = landing.all_readable_lines(self.files, self.lines) if directories is None else (
+            landing.lines_of_directories(self.files, self.lines, directories))
+        n_bytes = landing.readable_bytes(self.files, directories)
+        return M.spread_by_position(landing.split_messages(lines, self.config.record_marker), n_bytes)
 
     @cached_property
     def messages_all(self) -> DataFrame:
-        return self.split(landing.all_readable_lines(self.files, self.lines))
+        return self.messages_of()
 
     @cached_property
     def messages_pending(self) -> DataFrame:
-        return self.split(landing.lines_of_directories(self.files, self.lines, self.pending))
+        return self.messages_of(self.pending)
 
     @cached_property
     def parsed_all(self) -> DataFrame:

@@ -55,7 +55,9 @@ def _backlog_run(inp: Inputs, loader: Loader, run_id=None, load_ts=None):
     run = inp.pending_run(run_id, load_ts)
     dirs = [(r["batch_dir"], r["date_"]) for r in inp.pending.select("batch_dir", F.date_format("date_ts", "yyyy-MM-dd").alias("date_")).collect()]
     dir_df = small_frame(inp.spark, dirs, "batch_dir string, date_ string")
-    return loader.load(loader.messages_of(dir_df), run, dirs)
+    result = loader.load(loader.messages_of(dir_df), run, dirs, n_bytes=landing.readable_bytes(inp.files, dir_df))
+    loader.remove_staging(result)
+    return result
 
 
 def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None,
@@ -65,6 +67,7 @@ def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None, load
     result = loader.ingest_run(inp.chosen_run(run_id, load_ts))
     if result is None:
         return small_frame(spark, [], "entitylogicalname string, count bigint, count_loaded bigint, difference bigint")
+    loader.remove_staging(result)
     return result.report
 
 
@@ -124,6 +127,7 @@ def drain_backlog(spark: SparkSession, folder: str, run_prefix: str = "drain", l
         run = RunContext.for_directories(dirs, ts, salt=run_prefix)
         result = loader.ingest_run(run)
         counts = _per_dir_counts(result) if result.staged is not None else {}
+        loader.remove_staging(result)
         for d in dirs:
             c = counts.get(d, {"n": 0, "loaded": 0, "bad": 0, "dup": 0})
             rows.append((d, run_no, c["n"], c["loaded"], c["bad"], c["dup"]))
@@ -157,8 +161,8 @@ def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     inp, store, loader = _seeded(spark, folder, "full_reload", seed=False)
     dirs = [(r["batch_dir"], r["date_"]) for r in inp.batches.select("batch_dir", "date_").collect()]
     run = RunContext.for_directories([d for d, _ in dirs], inp._run_for(inp.batches, None, None).load_ts, salt="full")
-    msgs = M.spread_by_position(landing.split_messages(landing.all_readable_lines(inp.files, inp.lines), inp.config.record_marker))
-    result = loader.load(msgs, run, dirs, history=False)
+    msgs = landing.split_messages(landing.all_readable_lines(inp.files, inp.lines), inp.config.record_marker)
+    result = loader.load(msgs, run, dirs, history=False, n_bytes=landing.readable_bytes(inp.files))
     loaded = result.staged.where(F.col("disposition") == LOADED)
     keys = loaded.select("table_name", F.explode(F.col("payload")["key"]).alias("k")).distinct().groupBy("table_name").agg(
         F.count(F.lit(1)).cast("int").alias("n_key_columns"))
@@ -179,7 +183,7 @@ def load_late_files(spark: SparkSession, folder: str, run_id: str | None = None,
         return small_frame(spark, [], "table_name string, disposition string, n_messages bigint")
     run = RunContext.for_directories(paths, load_ts or inp.chosen_run().load_ts, salt="late")
     run = RunContext(run_id or run.run_id, run.load_ts)
-    msgs = M.spread_by_position(landing.split_messages(landing.lines_of_files(inp.lines, late), inp.config.record_marker))
+    msgs = landing.split_messages(landing.lines_of_files(inp.lines, late), inp.config.record_marker)
     result = loader.load(msgs, run, None)
     bad = F.col("disposition").isin(BAD_ENVELOPE, NO_ENTITY)
     return result.staged.groupBy(F.when(bad, F.lit(None)).otherwise(F.col("table_name")).alias("table_name"), "disposition").agg(

@@ -128,6 +128,14 @@ def limit_batches(pending: DataFrame, max_batches: int) -> DataFrame:
     )
 
 
+def readable_bytes(files: DataFrame, directories: DataFrame | None = None) -> int:
+    """Bytes in the readable files, of the given directories (column batch_dir) or of all."""
+    chosen = readable_files(files)
+    if directories is not None:
+        chosen = chosen.join(directories.select("batch_dir"), "batch_dir", "left_semi")
+    return int(chosen.agg(F.sum("size_bytes")).first()[0] or 0)
+
+
 def lines_of_directories(files: DataFrame, lines: DataFrame, directories: DataFrame) -> DataFrame:
     """Every line of the readable files directly inside the given directories (column batch_dir)."""
     chosen_files = readable_files(files).join(directories.select("batch_dir"), "batch_dir", "left_semi")

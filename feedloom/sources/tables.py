@@ -231,6 +231,16 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/feedloom/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The frame written as Parquet to a new folder under the checkpoint folder, and read back from there.
+
+    What reads it then neither computes it again nor depends on the executors that did, and takes only the columns it needs.
+    """
+    path = scratch_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a local temporary folder only in local mode."""
     conf = spark.conf.get("spark.checkpoint.dir", None)

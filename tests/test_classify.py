@@ -43,6 +43,15 @@ def test_key_order_and_white_space_do_not_change_dispositions(spark):
     assert {r["table_name"] for r in out.collect()} == {"account"}
 
 
+def test_texts_decide_between_messages_of_one_id(spark):
+    # Invented: one change sent three times under one message id, two of them written differently.
+    texts = ['{"entitydata":"{\\"a\\":%s1}","entitylogicalname":"visit","eventtype":"Create","messageid":"m1"}' % gap for gap in ("  ", "", "  ")]
+    files, lines = landing(spark, {"b1": [*texts, texts[1].replace("visit", "call"), texts[1].replace("visit", "call")]})
+    out = C.classify(M.parse_messages(L.split_messages(L.all_readable_lines(files, lines))), None)
+    first = min(range(3), key=lambda i: (texts[i], i)) + 1
+    assert {(r.table_name, r.line_no) for r in out.where("disposition = 'loaded'").collect()} == {("visit", first), ("call", 4)}
+
+
 def test_only_the_bad_payload_is_quarantined(spark):
     files, lines = landing(spark, {"b1": B1})
     out = C.classify(M.parse_messages(L.split_messages(L.all_readable_lines(files, lines))), None)
