@@ -35,6 +35,8 @@ WHITESPACE = " \t\r\n"
 
 ENTRY_TYPE = "array<struct<key:string,value:string>>"
 
+#: Found in every JSON text with a number that Java may write too long: one with an exponent or 17 digits before the point.
+MAY_HOLD_LONG_NUMBER = r":\s*-?([0-9.]+[eE]|[0-9]{17,}\.)"
 LONG_NUMBER = r"\A-?[0-9]\.[0-9]{15,17}E[0-9]+\z"
 
 
@@ -69,26 +71,21 @@ def _shortest(number: Column) -> Column:
 
     Java writes some doubles from 1e16 on with a digit too many (1e23 as 9.999999999999999E22).
     """
-    digits = F.substring_index(number, "E", 1).cast("decimal(19,17)")
-    power = F.substring_index(number, "E", -1).cast("int")
-    out = number
-    cut = F.regexp_extract(number, r"\A-?[0-9]\.[0-9]{15}", 0).cast("decimal(17,15)")
-    for rounded, decimals in ((F.round(digits, 16), 16), (cut, 15), (F.round(digits, 15), 15), (F.round(digits, 14), 14)):
-        carried = F.abs(rounded) >= 10
-        text = F.concat(
-            F.regexp_replace(F.when(carried, rounded / 10).otherwise(rounded).cast(f"decimal(18,{decimals})").cast("string"), r"(\.[0-9]+?)0+$", "$1"),
-            F.lit("E"), (power + carried.cast("int")).cast("string"))
-        out = F.when(text.cast("double") == number.cast("double"), text).otherwise(out)
-    return out
+    double = number.cast("double")
+    cut = F.regexp_replace(number, r"(\.[0-9]{15})[0-9]+E", "$1E")
+    shorter = F.array(F.format_string("%.14E", double), F.format_string("%.15E", double), cut, F.format_string("%.16E", double), number)
+    same = F.filter(shorter, lambda text: text.cast("double") == double)
+    return F.regexp_replace(F.get(same, 0), r"(\.[0-9]+?)0*E\+?", "$1E")
 
 
 def _with_short_numbers(entries: Column, text: Column) -> Column:
     """Entries whose numbers have no digit too many; the same characters in quotes are a string and stay."""
-    def too_long(e: Column) -> Column:
-        return F.length(e["value"]).between(19, 25) & e["value"].rlike(LONG_NUMBER) & ~F.contains(text, F.concat(F.lit('"'), e["value"], F.lit('"')))
+    def short(value: Column) -> Column:
+        quoted = F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
+        return F.when(value.rlike(LONG_NUMBER) & ~quoted, _shortest(value)).otherwise(value)
 
-    short = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), F.when(too_long(e), _shortest(e["value"])).otherwise(e["value"]).alias("value")))
-    return F.when(F.exists(entries, lambda e: F.coalesce(too_long(e), F.lit(False))), short).otherwise(entries)
+    corrected = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), short(e["value"]).alias("value")))
+    return F.when(text.rlike(MAY_HOLD_LONG_NUMBER), corrected).otherwise(entries)
 
 
 def with_strict_entries(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -119,7 +116,7 @@ def with_last_wins(df: DataFrame, entries: str, out: str, lower_keys: bool) -> D
             e["value"].alias("value"),
         ),
     )
-    staged = df.withColumn(tmp, F.array_sort(numbered))
+    staged = df.withColumn(tmp, F.sort_array(numbered))
     ordered = F.col(tmp)
     following = F.slice(ordered, 2, F.greatest(F.size(ordered) - 1, F.lit(0)))
     flagged = F.zip_with(
