@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,33 @@ from feedloom.sources.tables import checkpoint_root
 CHUNK = 1 << 20
 
 
+def scratch_path(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/feedloom-{uuid.uuid4().hex}"
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write df as a new Parquet table under the checkpoint folder, which all executors share, and read it back.
 
     Later steps then neither compute df again nor depend on the executors that did. The table stays there for as long
     as results may be read, like a checkpoint.
     """
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/feedloom-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_and_read(df, scratch_path(df.sparkSession))
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """Like stored, but the table is removed at the end of the block; what is made from it must be stored by then."""
+    path = scratch_path(df.sparkSession)
+    try:
+        yield write_and_read(df, path)
+    finally:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def joined_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
