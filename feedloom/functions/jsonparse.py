@@ -35,6 +35,9 @@ WHITESPACE = " \t\r\n"
 
 ENTRY_TYPE = "array<struct<key:string,value:string>>"
 
+#: Session setting under which objects nested in a value may repeat a key while value types are read.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 #: Found in every JSON text with a number that Java may write too long: one with an exponent or 17 digits before the point.
 MAY_HOLD_LONG_NUMBER = r":\s*-?([0-9.]+[eE]|[0-9]{17,}\.)"
 LONG_NUMBER = r"\A-?[0-9]\.[0-9]{15,17}E[0-9]+\z"
@@ -141,7 +144,8 @@ def with_strict_typed_entries(df: DataFrame, text: str, out: str) -> DataFrame:
 
     Entries keep text order; the type is one of string, integer, decimal, boolean, null, object, array;
     ``out`` is NULL when the text is not
-    one strict JSON object. The values are read as VARIANT, whose schema names the JSON type.
+    one strict JSON object. The values are read as VARIANT, whose schema names the JSON type. Spark does so for a
+    text with a repeated key inside a value only while the session has REPEATED_KEYS set to true; else ``out`` is NULL.
     """
     tmp_v, tmp_t = "_" + out + "_variant", "_" + out + "_text"
     staged = with_strict_entries(df, text, tmp_t).withColumn(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.config import BAD_RECORDS, DUPLICATE_RECORDS, LEDGER
-from feedloom.functions.jsonparse import with_last_wins, with_strict_entries, with_strict_typed_entries
+from feedloom.functions.jsonparse import REPEATED_KEYS, with_last_wins, with_strict_entries, with_strict_typed_entries
 from feedloom.operators import messages as M
 from feedloom.plans.inputs import Inputs
 from feedloom.sources import landing
@@ -81,11 +81,13 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     name = F.try_element_at(F.map_from_entries("_eu"), F.lit("entitylogicalname"))
     kind = F.try_element_at(F.map_from_entries("_tu"), F.lit("entitylogicalname"))
     table = F.when((kind == "string") & (name != ""), F.lower(name))
-    return known.groupBy("reason", table.alias("table_name")).agg(
+    counts = known.groupBy("reason", table.alias("table_name")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("process__id").alias("n_runs"),
         F.max("load_ts").alias("last_load_ts"),
     )
+    with session_setting(spark, REPEATED_KEYS, "true"):
+        return written_once(counts, "quarantine-summary")
 
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedloom.config import (
     BAD_DISPOSITIONS,
@@ -53,7 +54,7 @@ from feedloom.operators import quality as Q
 from feedloom.operators import schema as S
 from feedloom.plans.inputs import history_of
 from feedloom.sources import landing
-from feedloom.sources.tables import ParquetFolder, TableStore
+from feedloom.sources.tables import ParquetFolder, TableStore, quote
 
 
 class ReconcileFailed(RuntimeError):
@@ -366,37 +367,56 @@ def lineage(run: RunContext | None) -> tuple[Column, Column]:
     return F.lit(run.run_id), F.lit(run.load_ts)
 
 
-def cell_expr(column: str, sources: dict, run: RunContext | None, null_token: str | None = None):
-    """Value of one table column for a loaded message: '' when the message lacks it.
+#: Put before each value while a row is laid out, so that a JSON null (the empty text) differs from a missing key.
+FILLED = "="
 
-    ``sources`` is what :func:`column_sources` gives; JSON null stays NULL.
+
+def _by_name(entries: Column, names: list[str]) -> Column:
+    """A map's values as a struct with fields c0, c1, ... for ``names``, read in one pass over the map.
+
+    A value follows FILLED, a null is an empty text, and a name that the map lacks is NULL.
+    """
+    marked = F.to_json(F.transform_values(entries, lambda _, v: F.coalesce(F.concat(F.lit(FILLED), v), F.lit(""))))
+    options = {"maxStringLen": "2147483647", "columnNameOfCorruptRecord": max(names, key=len) + "_"}
+    found = F.from_json(marked, StructType([StructField(n, StringType()) for n in names]), options)
+    return found.cast(StructType([StructField(f"c{i}", StringType()) for i in range(len(names))]))
+
+
+def with_cells(rows: DataFrame, columns: list[str], sources: dict, run: RunContext | None,
+               null_token: str | None = None) -> tuple[DataFrame, list[str]]:
+    """SQL for the value of each table column of loaded messages, and the rows to select it from.
+
+    ``sources`` is what :func:`column_sources` gives. A cell is '' when the message lacks it; JSON null stays NULL or
+    becomes ``null_token``. A row costs its keys plus the table's columns, however wide the table is.
     """
     run_id, load_ts = lineage(run)
-    fixed = {
-        "entitylogicalname": F.col("entitylogicalname"),
-        "eventtype": F.col("eventtype"),
-        "message__id": F.col("messageid"),
-        "process__id": run_id,
-        "load_ts": load_ts,
-        "sha_key": F.col("sha_key"),
-        "sha_key2": F.col("sha_key2"),
-    }
-    if column in fixed:
-        return fixed[column].cast("string")
-    cell = F.lit("")
-    for kind, name in reversed(sources.get(column, [])):
-        src = M.payload_map() if kind == "key" else F.col("extra_fields")
-        value = F.try_element_at(src, F.lit(name))
-        if null_token is not None:
-            value = F.coalesce(value, F.lit(null_token))
-        cell = F.when(F.map_contains_key(src, F.lit(name)), value).otherwise(cell)
-    return cell
+    rows = rows.withColumns({"_run": run_id, "_loaded": load_ts, "_null": F.lit(null_token).cast("string")})
+    fixed = {"entitylogicalname": "entitylogicalname", "eventtype": "eventtype", "message__id": "messageid",
+             "process__id": "_run", "load_ts": "_loaded", "sha_key": "sha_key", "sha_key2": "sha_key2"}
+    place: dict[tuple[str, str], str] = {}
+    wanted = dict.fromkeys(source for c in columns if c not in fixed for source in sources.get(c, []))
+    for kind, entries in (("key", M.payload_map()), ("extra", F.col("extra_fields"))):
+        names = [name for k, name in wanted if k == kind]
+        if names:
+            rows = rows.withColumn(f"_{kind}_cells", _by_name(entries, names))
+            place.update({(kind, name): f"_{kind}_cells.c{i}" for i, name in enumerate(names)})
+
+    def cell(column: str) -> str:
+        if column in fixed:
+            return f"CAST({fixed[column]} AS STRING)"
+        if not sources.get(column):
+            return "''"
+        found = f"coalesce({', '.join(place[source] for source in sources[column])})"
+        return f"CASE WHEN {found} IS NULL THEN '' WHEN {found} = '' THEN _null ELSE substr({found}, {len(FILLED) + 1}) END"
+
+    return rows, [cell(c) for c in columns]
 
 
 def align_rows(rows: DataFrame, columns: list[str], sources: dict, run: RunContext | None,
                null_token: str | None = None) -> DataFrame:
     """Lay loaded messages out as table rows: every table column, '' for what the message lacks."""
-    return rows.select(*[cell_expr(c, sources, run, null_token).alias(c) for c in columns])
+    rows, cells = with_cells(rows, columns, sources, run, null_token)
+    return rows.selectExpr(*[f"{cell} AS {quote(c)}" for c, cell in zip(columns, cells, strict=True)])
 
 
 def bad_record_rows(rows: DataFrame, run: RunContext) -> DataFrame:

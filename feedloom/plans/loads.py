@@ -31,7 +31,7 @@ from feedloom.operators import quality as Q
 from feedloom.operators import schema as S
 from feedloom.plans import audit
 from feedloom.plans.backlog import loaded_pending
-from feedloom.plans.ingest import Loader, StopRun, _stage, cell_expr, column_sources, read_schema
+from feedloom.plans.ingest import Loader, StopRun, _stage, column_sources, read_schema, with_cells
 from feedloom.plans.inputs import Inputs
 from feedloom.sources import landing
 from feedloom.sources.tables import TableStore, scratch_location
@@ -278,11 +278,11 @@ def align_to_table(spark: SparkSession, folder: str, run_id: str | None = None,
             continue
         spec = column_sources(of_table)
         columns = S.widened_columns(inp.stored.columns(t), list(spec))
-        cells = F.array(*[
-            F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), cell_expr(c, spec, run).alias("value"))
-            for i, c in enumerate(columns)
+        rows, cells = with_cells(loaded.where(F.col("storage_table") == t), columns, spec, run)
+        listed = F.array(*[
+            F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.expr(cell).alias("value"))
+            for i, (c, cell) in enumerate(zip(columns, cells, strict=True), start=1)
         ])
-        rows = loaded.where(F.col("storage_table") == t)
-        parts.append(rows.select(*POS, "table_name", F.inline(cells)))
+        parts.append(rows.select(*POS, "table_name", F.inline(listed)))
     return audit._union(parts, "file_path string, line_no int, piece_no int, table_name string, position int, "
                                "column_name string, value string", spark)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.jsonparse import with_last_wins, with_strict_entries, with_strict_typed_entries
+from feedloom.functions.jsonparse import REPEATED_KEYS, with_last_wins, with_strict_entries, with_strict_typed_entries
 from feedloom.operators import messages as M
 from feedloom.operators import quality as Q
 from feedloom.plans.inputs import Inputs
+from feedloom.sources.tables import session_setting, written_once
 
 POS = list(M.POSITION)
 JSON_TYPES = ("string", "integer", "decimal", "boolean", "null", "object", "array")
@@ -40,9 +41,11 @@ def payload_value_types(spark: SparkSession, folder: str) -> DataFrame:
     p = _named_ok(Inputs(spark, folder)).select(*POS, "table_name", "entitydata")
     typed = with_last_wins(with_strict_typed_entries(p, "entitydata", "_typed"), "_typed", "types", lower_keys=True)
     pairs = typed.select("table_name", F.inline("types")).withColumnRenamed("value", "json_type")
-    return pairs.groupBy("table_name", "key").agg(
+    counts = pairs.groupBy("table_name", "key").agg(
         *[F.count_if(F.col("json_type") == t).alias("n_" + t) for t in JSON_TYPES]
     )
+    with session_setting(spark, REPEATED_KEYS, "true"):
+        return written_once(counts, "value-types")
 
 
 def envelope_extra_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +54,11 @@ def envelope_extra_fields(spark: SparkSession, folder: str) -> DataFrame:
     typed = with_last_wins(with_strict_typed_entries(p, "raw", "_typed"), "_typed", "types", lower_keys=False)
     known = ("entitydata", "entitylogicalname", "eventtype", "messageid")
     pairs = typed.select(F.inline("types")).where(~F.col("key").isin(*known))
-    return pairs.groupBy(F.col("key").alias("field_name")).agg(
+    counts = pairs.groupBy(F.col("key").alias("field_name")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.array_sort(F.collect_set("value")).alias("json_types")
     )
+    with session_setting(spark, REPEATED_KEYS, "true"):
+        return written_once(counts, "extra-fields")
 
 
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:

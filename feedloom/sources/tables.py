@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -231,6 +232,20 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/feedloom/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """The session with another value of one setting for the jobs that run inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def written_once(df: DataFrame, purpose: str) -> DataFrame:
     """The frame written as Parquet to a new folder under the checkpoint folder, and read back from there.
 

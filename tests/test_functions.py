@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.functions import fingerprint as fp
-from feedloom.functions.jsonparse import with_last_wins, with_strict_entries, with_strict_typed_entries
+from feedloom.functions.jsonparse import REPEATED_KEYS, with_last_wins, with_strict_entries, with_strict_typed_entries
 from feedloom.functions.names import safe_name_py, storage_column, storage_extra_column, storage_table
 from feedloom.operators import quality as Q
 from feedloom.sources import landing
+from feedloom.sources.tables import session_setting
 
 # Payload texts and what they must give: None means the payload is rejected.
 PAYLOAD_CASES = [
@@ -80,6 +81,13 @@ def test_typed_entries(spark):
     }
 
 
+def test_types_of_values_that_repeat_a_key_inside(spark):
+    df = spark.createDataFrame([('{"o":{"x":1,"x":"2"},"s":"{}"}',)], "t string")
+    with session_setting(spark, REPEATED_KEYS, "true"):
+        out = with_strict_typed_entries(df, "t", "e").first()["e"]
+    assert [(x["key"], x["value"]) for x in out] == [("o", "object"), ("s", "string")]
+
+
 def test_canonical_and_positional_vectors(spark):
     df = spark.createDataFrame([('{"Id":"1","Name":"Ann"}', "Create")], "t string, eventtype string")
     p = with_last_wins(with_strict_entries(df, "t", "e"), "e", "payload", lower_keys=True)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from feedloom.config import RunContext
 from feedloom.operators import messages as M
 from feedloom.operators import schema as S
-from feedloom.plans.ingest import Loader, ReconcileFailed, StopRun, read_schema
+from feedloom.plans.ingest import Loader, ReconcileFailed, StopRun, align_rows, read_schema
 from feedloom.sources.tables import TableStore
 from fixtures_f1 import B1, B2
 from helpers import envelope, landing
@@ -33,6 +33,19 @@ def test_tables_whose_messages_carry_no_keys_miss_their_stored_columns(spark):
     assert [tuple(r) for r in drift.collect()] == [("account", "name", "missing")]
 
 
+def test_rows_of_a_very_wide_table_hold_each_key_in_its_column(spark):
+    # Invented messages: of 1,000 columns each fills its own, one of two names that differ in case, and a null.
+    raw = [(envelope(f'{{"k{i}":"=v{i}","n":null,"e":""}}', "wide", "Create", f"m{i}")[:-1] + f',"x.Y":{i}}}',) for i in range(40)]
+    rows = M.parse_messages(spark.createDataFrame(raw, "raw string"))
+    sources = {f"k{i}": [("key", f"k{i}")] for i in range(1000)} | {c: [("key", c)] for c in "ne"} | {"env__x_y": [("key", "q"), ("extra", "x.y")]}
+    columns = ["message__id", *sources, "unfilled"]
+    found = {r["message__id"]: r.asDict() for r in align_rows(rows, columns, sources, RunContext("r", "2026-01-01 00:00:00")).collect()}
+    expected = {c: "" for c in columns}
+    assert found == {f"m{i}": expected | {"message__id": f"m{i}", f"k{i}": f"=v{i}", "n": None, "env__x_y": str(i)} for i in range(40)}
+    named = align_rows(rows, ["n", "e"], sources, RunContext("r", "2026-01-01 00:00:00"), "NULL").distinct().collect()
+    assert [tuple(r) for r in named] == [("NULL", "")]
+
+
 def test_two_runs_widen_account_and_commit(spark, scratch):
     store, loader = _loader(spark, scratch, {"b1": B1, "b2": B2})
     r1 = loader.ingest_run(RunContext("run-1", "2026-03-10 00:00:00"))
