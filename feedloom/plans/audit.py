@@ -7,7 +7,7 @@ map-side combining, so one huge run or table does not collect into a single task
 
 from __future__ import annotations
 
-from feedloom.sources.tables import small_frame
+from feedloom.sources.tables import session_setting, small_frame, written_once
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
