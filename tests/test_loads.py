@@ -192,3 +192,18 @@ def test_repeated_message_identity_stops_before_any_write(spark, scratch):
     with pytest.raises(CheckFailed):
         loader.ingest_run(RunContext("run-u", "2026-03-10 00:00:00"))
     assert not store.exists("account") and store.read("load_ledger").count() == 0
+
+
+def test_drain_parses_the_backlog_once(spark, scratch, monkeypatch):
+    from feedloom.operators import messages as M
+
+    real, parses = M.parse_messages, []
+    monkeypatch.setattr(M, "parse_messages", lambda *args: parses.append(1) or real(*args))
+    store, loader = _loader(spark, scratch, {"b1": B1, "b2": B2, "b3": B1[:3], "b4": [" "]}, max_batches=1)
+    rows = {r["batch_dir"][-2:]: tuple(r)[1:] for r in loader.drain("2026-03-10 00:00:00").collect()}
+    assert len(parses) == 1
+    assert rows["b1"] == (1, 8, 4, 3, 1) and rows["b3"] == (3, 3, 0, 0, 3) and rows["b4"] == (4, 0, 0, 0, 0)
+    reasons = store.read("duplicate_records").groupBy("process__id", "reason").count()
+    assert reasons.where("reason = 'dup_history'").count() == 2
+    assert store.read("load_ledger").select("process__id").distinct().count() == 4
+    assert loader.ingest_run() is None
