@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions import fingerprint as fp
 from feedloom.functions.jsonparse import REPEATED_KEYS, with_last_wins, with_strict_entries, with_strict_typed_entries
 from feedloom.operators import messages as M
 from feedloom.operators import quality as Q
+from feedloom.operators import schema as S
 from feedloom.plans.inputs import Inputs
 from feedloom.sources.tables import session_setting, written_once
 
@@ -164,28 +166,35 @@ def approx_hot_records(spark: SparkSession, folder: str, min_share: float = 0.00
     )
 
 
+def positional_keys(p: DataFrame) -> DataFrame:
+    """Messages with a parsed payload and a name, with their legacy positional fingerprint as pos_key.
+
+    The keys of each table, one row per table, are sent to the messages: by table, most messages would meet in one task.
+    """
+    unions = S.discover_keys(p).groupBy("table_name").agg(F.array_sort(F.collect_list("key")).alias("key_union"))
+    text = fp.positional_text(M.payload_map(), F.col("key_union"), F.col("entitydata"))
+    return p.join(F.broadcast(unions), "table_name").withColumn("pos_key", fp.digest(text))
+
+
 def hash_mode_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical against legacy positional fingerprints per table of the pending run.
 
     n_split counts messages whose canonical key another message shares but whose positional key none
     shares: changes the positional rule would load twice.
     """
-    from feedloom.functions import fingerprint as fp
-    from feedloom.operators import schema as S
-
     inp = Inputs(spark, folder)
     p = inp.parsed_pending.where(F.col("payload_ok") & F.col("table_name").isNotNull())
-    unions = S.discover_keys(p).groupBy("table_name").agg(F.array_sort(F.collect_list("key")).alias("key_union"))
-    m = p.join(unions, "table_name").withColumn(
-        "pos_key", fp.digest(fp.positional_text(M.payload_map(), F.col("key_union"), F.col("entitydata")))
-    )
-    m = m.select(*POS, "table_name", "sha_key", "pos_key")
-    canon = m.groupBy("table_name", "sha_key").agg(F.count(F.lit(1)).alias("n_c"))
-    posn = m.groupBy("table_name", "pos_key").agg(F.count(F.lit(1)).alias("n_p"))
-    flagged = m.join(canon, ["table_name", "sha_key"]).join(posn, ["table_name", "pos_key"])
-    return flagged.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.countDistinct("sha_key").alias("n_canonical"),
-        F.countDistinct("pos_key").alias("n_positional"),
-        F.count_if((F.col("n_c") >= 2) & (F.col("n_p") == 1)).alias("n_split"),
+    p = written_once(p.select("payload_ok", "table_name", "sha_key", "payload", "entitydata"), "parsed")
+    m = positional_keys(p)
+    # Copies are counted before anything is joined, so that a message sent very often is one row from here on.
+    n = written_once(m.groupBy("table_name", "sha_key", "pos_key").agg(F.count(F.lit(1)).alias("n")), "fingerprints")
+    positional = n.groupBy("table_name", "pos_key").agg(F.sum("n").alias("n_p"))
+    canonical = n.join(positional, ["table_name", "pos_key"]).groupBy("table_name", "sha_key").agg(
+        F.sum("n").alias("n_c"), F.count_if(F.col("n_p") == 1).alias("n_alone"))
+    per_table = canonical.groupBy("table_name").agg(
+        F.sum("n_c").alias("n_messages"),
+        F.count(F.lit(1)).alias("n_canonical"),
+        F.sum(F.when(F.col("n_c") >= 2, F.col("n_alone")).otherwise(0)).alias("n_split"),
     )
+    return per_table.join(positional.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_positional")), "table_name").select(
+        "table_name", "n_messages", "n_canonical", "n_positional", "n_split")

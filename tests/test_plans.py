@@ -6,8 +6,9 @@ import io
 from conftest import data_dir
 from feedloom.operators import classify
 from feedloom.operators import messages as M
-from feedloom.plans import backlog
+from feedloom.plans import backlog, profiles
 from feedloom.plans.inputs import Inputs
+from feedloom.sources.tables import session_setting
 
 
 def _plan(df) -> str:
@@ -42,3 +43,13 @@ def test_partitions_grow_with_the_text(spark):
 def test_flatten_broadcasts_only_the_counted_column_list(spark):
     plan = _plan(backlog.flatten_payload(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan and "EvalPython" not in plan
+
+
+def test_positional_fingerprints_are_made_without_shuffling_texts(spark):
+    # Stored first, as the audit does, so that the plan has only the shuffles of this step.
+    parsed = backlog.parsed_once(Inputs(spark, data_dir("sf0.01")).parsed_pending, "payload", "entitydata")
+    named = parsed.where("payload_ok and table_name is not null")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = _plan(profiles.positional_keys(named))
+    shuffled = [part.split("\n")[1] for part in plan.split("\n\n") if ") Exchange\n" in part]
+    assert shuffled and not any("entitydata#" in columns for columns in shuffled)
