@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.config import KNOWN_ENVELOPE_FIELDS
 from feedloom.functions import fingerprint as fp
 from feedloom.functions.jsonparse import REPEATED_KEYS, with_last_wins, with_strict_entries, with_strict_typed_entries
 from feedloom.operators import messages as M
@@ -52,10 +53,10 @@ def payload_value_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def envelope_extra_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Envelope fields beyond the four known ones: messages carrying each and the JSON types seen."""
-    p = M.parse_envelopes(Inputs(spark, folder).messages_all).where("envelope_ok").select(*POS, "raw")
-    typed = with_last_wins(with_strict_typed_entries(p, "raw", "_typed"), "_typed", "types", lower_keys=False)
-    known = ("entitydata", "entitylogicalname", "eventtype", "messageid")
-    pairs = typed.select(F.inline("types")).where(~F.col("key").isin(*known))
+    messages = Inputs(spark, folder).messages_all.select("raw")
+    typed = M.materialized(with_strict_typed_entries(messages, "raw", "_typed", KNOWN_ENVELOPE_FIELDS).select("_typed"))
+    typed = with_last_wins(typed, "_typed", "types", lower_keys=False)
+    pairs = typed.select(F.inline("types")).where(~F.col("key").isin(*KNOWN_ENVELOPE_FIELDS))
     counts = pairs.groupBy(F.col("key").alias("field_name")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.array_sort(F.collect_set("value")).alias("json_types")
     )

@@ -37,6 +37,21 @@ PAYLOAD_CASES = [
 ]
 
 
+def test_types_are_read_only_from_texts_with_other_than_known_keys(spark):
+    texts = spark.createDataFrame([(1, '{"a":"x"}'), (2, ' {"a":"x","b":1,"c":"1"} '), (3, '{"b":1} x')], "n int, t string")
+    found = with_strict_typed_entries(texts, "t", "types", known=["a"])
+    assert {r["n"]: r["types"] and [tuple(e) for e in r["types"]] for r in found.collect()} == {
+        1: None, 2: [("a", "string"), ("b", "integer"), ("c", "string")], 3: None}
+
+
+def test_lines_are_split_alike_with_one_marker_or_several(spark):
+    marked = '{"entitydata":1}'
+    lines = [None, "", " \t", "x", marked, f" {marked}\r", f"x {marked}", f"{marked} \t{marked} ", "{x} "]
+    rows = spark.createDataFrame([("f", "b", i, v) for i, v in enumerate(lines)], "file_path string, batch_dir string, line_no int, value string")
+    found = sorted((r["line_no"], r["piece_no"], r["raw"]) for r in landing.split_messages(rows).collect())
+    assert found == [(3, 1, "x"), (4, 1, marked), (5, 1, marked), (6, 1, "x"), (6, 2, marked), (7, 1, marked), (7, 2, marked), (8, 1, "{x}")]
+
+
 def test_strict_payload_parse(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(PAYLOAD_CASES)], "i int, t string")
     out = with_last_wins(with_strict_entries(df, "t", "e"), "e", "p", lower_keys=True)
