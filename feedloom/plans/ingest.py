@@ -72,6 +72,7 @@ class RunResult:
     staging_path: str | None = None
     n_read: int = 0
     counts: list = field(default_factory=list)
+    needed: list = field(default_factory=list)
     written: list[str] = field(default_factory=list)
     loaded_counts: dict[str, int] = field(default_factory=dict)
     report: DataFrame | None = None
@@ -140,8 +141,9 @@ class Loader:
         result.counts = staged.groupBy("table_name", "storage_table", "disposition").agg(
             F.count(F.lit(1)).alias("n")).collect()
         loaded = staged.where(F.col("disposition") == LOADED)
-        needed = S.needed_columns(loaded).collect() if any(r["disposition"] == LOADED for r in result.counts) else []
-        self._write(result, staged, needed, directories, writes, run.run_id in tried)
+        if any(r["disposition"] == LOADED for r in result.counts):
+            result.needed = S.needed_columns(loaded).collect()
+        self._write(result, staged, result.needed, directories, writes, run.run_id in tried)
         if result.n_read == 0:
             result.report = small_frame(self.spark, [], "entitylogicalname string, count bigint, count_loaded bigint, difference bigint")
             return result
@@ -207,6 +209,7 @@ class Loader:
             parsed = parsed.drop("sha_key2")  # the payload tells it, see _fingerprinted
         else:
             raise ValueError(f"unknown hash mode {self.config.hash_mode!r}")
+        parsed = parsed.drop("entitydata", "extras")  # the raw text holds them, see _for_sinks
         parsed, parsed_table = _stage_bucketed(self.store, parsed, f"{attempt}/parsed", list(M.POSITION), partitions)
         # Every message must keep one identity through the run; the staged table is bucketed on it,
         # so this check aggregates without a shuffle and stops the run before anything is written.
@@ -383,12 +386,15 @@ def _remove_folder(spark: SparkSession, folder: str) -> None:
 
 
 def _for_sinks(classified: DataFrame) -> DataFrame:
-    """Classified messages with the table that takes them as ``sink``, each with only those texts that its rows are made of."""
+    """Classified messages with the table that takes them as ``sink``, each with only those texts that its rows are made of.
+
+    The side tables store envelopes. These are read from the raw text once more, so that the many messages that only
+    entity tables take need not be staged with their payload as text too.
+    """
     d = F.col("disposition")
     sink = F.when(d == LOADED, F.col("storage_table")).when(d.isin(*BAD_DISPOSITIONS), F.lit(BAD_RECORDS)).otherwise(F.lit(DUPLICATE_RECORDS))
-    return classified.withColumns({
-        "sink": sink, "raw": F.when(d == BAD_ENVELOPE, F.col("raw")),
-        "entitydata": F.when(d != LOADED, F.col("entitydata")), "extras": F.when(d != LOADED, F.col("extras"))})
+    texts = M.with_envelope_texts(classified, d != LOADED)
+    return texts.withColumns({"sink": sink, "raw": F.when(d == BAD_ENVELOPE, F.col("raw"))})
 
 
 def _stage_bucketed(store: TableStore, df: DataFrame, path: str, keys: list[str], partitions: int) -> tuple[DataFrame, str]:
