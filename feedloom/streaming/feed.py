@@ -63,7 +63,7 @@ def stream_ingest(lines: DataFrame, files: DataFrame, store: TableStore, checkpo
         dirs = sorted((r["batch_dir"], r["date_"]) for r in new.collect())
         run_id = f"{stream_id}{epoch_id:012x}"
         run = RunContext(run_id, load_ts) if load_ts else RunContext(run_id)
-        loader.load(landing.split_messages(chosen, config.record_marker), run, dirs)
+        loader.remove_staging(loader.load(landing.split_messages(chosen, config.record_marker), run, dirs))
 
     query = (
         lines.writeStream.foreachBatch(load_batch)
