@@ -7,6 +7,8 @@ what the job wrote. Production runs use :class:`feedloom.plans.ingest.Loader` on
 
 from __future__ import annotations
 
+from collections import Counter
+
 from feedloom.sources.tables import small_frame
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,15 +133,11 @@ def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     run = RunContext.for_directories([d for d, _ in dirs], inp._run_for(inp.batches, None, None).load_ts, salt="full")
     msgs = landing.split_messages(landing.all_readable_lines(inp.files, inp.lines), inp.config.record_marker)
     result = loader.load(msgs, run, dirs, history=False, n_bytes=landing.readable_bytes(inp.files))
-    loaded = result.staged.where(F.col("disposition") == LOADED)
-    keys = loaded.select("table_name", F.explode(F.col("payload")["key"]).alias("k")).distinct().groupBy("table_name").agg(
-        F.count(F.lit(1)).cast("int").alias("n_key_columns"))
-    extras = loaded.select("table_name", F.explode(F.map_keys("extra_fields")).alias("f")).distinct().groupBy("table_name").agg(
-        F.count(F.lit(1)).cast("int").alias("n_extra_columns"))
-    n = loaded.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    return n.join(keys, "table_name", "left").join(extras, "table_name", "left").select(
-        "table_name", "n_rows", F.coalesce("n_key_columns", F.lit(0)).alias("n_key_columns"),
-        F.coalesce("n_extra_columns", F.lit(0)).alias("n_extra_columns"))
+    loader.remove_staging(result)
+    sources = Counter((r["table_name"], r["kind"]) for r in result.needed)
+    rows = [(r["table_name"], r["n"], sources[r["table_name"], "key"], sources[r["table_name"], "extra"])
+            for r in result.counts if r["disposition"] == LOADED]
+    return small_frame(spark, rows, "table_name string, n_rows bigint, n_key_columns int, n_extra_columns int")
 
 
 def load_late_files(spark: SparkSession, folder: str, run_id: str | None = None, load_ts: str | None = None) -> DataFrame:
