@@ -4,10 +4,11 @@ import datetime
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from feedloom.llm.benchmarks import closest_end, find_leaks
 from feedloom.llm.licenses import file_licenses
-from feedloom.llm.near_copies import near_copies
+from feedloom.llm.near_copies import among, near_copies
 from feedloom.llm.passages import shared_passages
 from feedloom.llm.url_lists import judge_captures
 from feedloom.llm.vectors import parallel_groups
@@ -59,6 +60,16 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copies(docs_of(spark, rows).limit(0)).count() == 0
 
 
+def test_only_texts_with_candidates_go_on(spark):
+    rows = spark.range(-50_000, 50_000).withColumn("text", F.lit("x"))
+    found = among(rows, spark.range(-30, 3_000, 30))
+    assert found.columns == ["id", "text"]
+    ids = {r["id"] for r in found.collect()}
+    assert ids >= set(range(-30, 3_000, 30))
+    assert len(ids) < 150
+    assert "Exchange hashpartitioning(id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_closest_end_equals_full_table():
     made = random.Random(2)
     for _ in range(1000):
