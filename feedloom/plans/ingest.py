@@ -54,7 +54,7 @@ from feedloom.operators import quality as Q
 from feedloom.operators import schema as S
 from feedloom.plans.inputs import history_of
 from feedloom.sources import landing
-from feedloom.sources.tables import COMPRESSION, ParquetFolder, TableStore, quote, written_once
+from feedloom.sources.tables import COMPRESSION, ParquetFolder, TableStore, quote, session_setting, written_once
 
 
 class ReconcileFailed(RuntimeError):
@@ -411,12 +411,21 @@ def _stage_bucketed(store: TableStore, df: DataFrame, path: str, keys: list[str]
     return spark.table(table), table
 
 
+#: Files that a task writes to at the same time.
+OPEN_FILES = 32
+
+
 def _stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a frame once and read it back, cutting its lineage (survives losing executors)."""
+    """Write a frame once and read it back, cutting its lineage (survives losing executors).
+
+    A task keeps the files of up to OPEN_FILES partitions open, so it need not sort its rows by partition first, which
+    spills them to disk when they exceed its memory. Spark sorts the rest if there are more.
+    """
     writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

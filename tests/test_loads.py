@@ -224,3 +224,14 @@ def test_drain_parses_the_backlog_once(spark, scratch, monkeypatch):
     assert reasons.where("reason = 'dup_history'").count() == 2
     assert store.read("load_ledger").select("process__id").distinct().count() == 4
     assert loader.ingest_run() is None
+
+
+def test_staging_keeps_all_rows_of_many_sinks(spark, scratch):
+    from feedloom.plans import ingest
+
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    rows = spark.range(1_000).selectExpr("id", f"id % {ingest.OPEN_FILES + 8} as sink").coalesce(1)
+    staged = ingest._stage(rows, f"{scratch}/staged", "sink")
+    assert sorted(staged.collect()) == sorted(rows.collect())
+    assert spark.conf.get(name) == before

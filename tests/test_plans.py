@@ -38,6 +38,7 @@ def test_partitions_grow_with_the_text(spark):
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert M.partitions_for(spark, 0) == least
     assert M.partitions_for(spark, 100 * 10**12) > 700_000
+    assert M.partitions_for(spark, 1 << 30) >= 32  # the parsed rows of a task are sorted, which must fit into its memory
 
 
 def test_flatten_broadcasts_only_the_counted_column_list(spark):
